@@ -50,14 +50,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        norm = []
-        for v in rec:
-            if v is pd.NaT:
-                v = None
-            elif not isinstance(v, (str, bytes, list, tuple)) and pd.isna(v) if not hasattr(v, "__len__") else False:
-                v = None
-            norm.append(_norm(v))
-        out.append(tuple(norm))
+        out.append(tuple(_norm(None if v is pd.NaT else v) for v in rec))
     return sorted(out)
 
 
