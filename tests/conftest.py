@@ -13,8 +13,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers (used by the stateful pairing stream) import the package.
+    paths = [REPO_ROOT] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    os.environ["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
     work = tempfile.mkdtemp(prefix="eventlens-tests-")
     session = (SparkSession.builder.master("local[4]")
                .appName("eventlens-tests")
