@@ -21,6 +21,7 @@ def build_session(app_name: str = "eventlens", master: str | None = None,
     builder = (builder
                .config("spark.sql.session.timeZone", UTC)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
