@@ -15,10 +15,7 @@ from eventlens.sources.tables import read_table
 
 def typed_billing(feed: DataFrame) -> DataFrame:
     """Every feed record with ``event_time``, ``fraud`` and ``error``."""
-    parsed = read_billing(F.col("value"))
-    return feed.select("topic_partition", "topic_offset", "arrival_time", "value",
-                       parsed["event_time"].alias("event_time"), parsed["fraud"].alias("fraud"),
-                       parsed["error"].alias("error"))
+    return read_billing(feed.select("topic_partition", "topic_offset", "arrival_time", "value"))
 
 
 def valid_billing(feed: DataFrame) -> DataFrame:
@@ -27,13 +24,13 @@ def valid_billing(feed: DataFrame) -> DataFrame:
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return valid_billing(read_table(spark, data_dir, "billing_feed"))
+    return valid_billing(read_table(spark, data_dir, "billing_feed", spread=True))
 
 
 def ingest_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feed records, typed; bad ones keep null fields and an error."""
     ensure_utc(spark)
-    return typed_billing(read_table(spark, data_dir, "billing_feed"))
+    return typed_billing(read_table(spark, data_dir, "billing_feed", spread=True))
 
 
 def export_billing(spark: SparkSession, data_dir: str) -> DataFrame:

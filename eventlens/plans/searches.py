@@ -48,20 +48,20 @@ def windowed_counts(records: DataFrame, key_name: str, size: str = COUNT_WINDOW)
 def decode_search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search records as timestamped UTF-8 lines."""
     ensure_utc(spark)
-    return decoded_lines(read_table(spark, data_dir, "search_lines"))
+    return decoded_lines(read_table(spark, data_dir, "search_lines", spread=True))
 
 
 def trending_searches(spark: SparkSession, data_dir: str, size: str = COUNT_WINDOW) -> DataFrame:
     """Term counts per 10-second window of arrival time, each with its JSON
     payload."""
     ensure_utc(spark)
-    return windowed_counts(read_table(spark, data_dir, "search_lines"), "word", size)
+    return windowed_counts(read_table(spark, data_dir, "search_lines", spread=True), "word", size)
 
 
 def search_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's count over the whole search log."""
     ensure_utc(spark)
-    terms = line_tokens(read_table(spark, data_dir, "search_lines"), "term")
+    terms = line_tokens(read_table(spark, data_dir, "search_lines", spread=True), "term")
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("frequency"))
 
 
@@ -74,7 +74,7 @@ def approx_top_search_terms(spark: SparkSession, data_dir: str, k: int = 10,
     hour, never its raw rows.  Ties at the cut go to the smaller term.
     """
     ensure_utc(spark)
-    terms = line_tokens(read_table(spark, data_dir, "search_lines"), "term")
+    terms = line_tokens(read_table(spark, data_dir, "search_lines", spread=True), "term")
     counts = (terms.groupBy(F.window("arrival_time", size), "term")
               .agg(F.count(F.lit(1)).alias("approx_count"))
               .select(window_end_millis().alias("window_end"), "term", "approx_count"))
@@ -90,28 +90,34 @@ def approx_top_search_terms(spark: SparkSession, data_dir: str, k: int = 10,
 def request_rates(spark: SparkSession, data_dir: str, size: str = COUNT_WINDOW) -> DataFrame:
     """Requests per client address and 10-second window, with JSON payloads."""
     ensure_utc(spark)
-    return windowed_counts(read_table(spark, data_dir, "request_lines"), "ip", size)
+    return windowed_counts(read_table(spark, data_dir, "request_lines", spread=True), "ip", size)
 
 
 def request_flood_alerts(spark: SparkSession, data_dir: str, min_requests: int = 50,
                          size: str = COUNT_WINDOW) -> DataFrame:
     """Client addresses with at least ``min_requests`` requests in one window."""
     ensure_utc(spark)
-    counted = tumbling_count(line_tokens(read_table(spark, data_dir, "request_lines"), "ip"),
+    counted = tumbling_count(line_tokens(read_table(spark, data_dir, "request_lines", spread=True), "ip"),
                              "arrival_time", "ip", size, "frequency")
     return counted.where(F.col("frequency") >= min_requests)
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str, size: str = "1 minute",
-                            rsd: float = 0.01) -> DataFrame:
-    """Exact request count and a HyperLogLog++ estimate of distinct client
-    addresses per minute.  The sketch has a fixed size per window and merges
-    across tasks, so a flood costs no more memory than a trickle."""
+                            lg_config_k: int = 14) -> DataFrame:
+    """Exact request count and an HLL estimate of distinct client addresses
+    per minute.
+
+    The sketch (``hll_sketch_agg``) keeps a short exact list while a window
+    has few distinct values and switches to ``2^lg_config_k`` registers only
+    when it grows, so quiet minutes cost a few bytes and a flood costs a
+    fixed ~16 KB; sketches merge across tasks.  With ``lg_config_k = 14`` the
+    relative standard error is under 1%.
+    """
     ensure_utc(spark)
-    toks = line_tokens(read_table(spark, data_dir, "request_lines"), "ip")
+    toks = line_tokens(read_table(spark, data_dir, "request_lines", spread=True), "ip")
     return (toks.groupBy(F.window("arrival_time", size))
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.approx_count_distinct("ip", rsd).alias("distinct_clients"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("distinct_clients"))
             .select(window_end_millis().alias("window_end"), "requests", "distinct_clients"))
 
 
@@ -119,7 +125,7 @@ def request_totals_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per client address over the whole log, with first and last
     arrival."""
     ensure_utc(spark)
-    toks = line_tokens(read_table(spark, data_dir, "request_lines"), "ip")
+    toks = line_tokens(read_table(spark, data_dir, "request_lines", spread=True), "ip")
     return toks.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"),
                                   F.min("arrival_time").alias("first_seen"),
                                   F.max("arrival_time").alias("last_seen"))

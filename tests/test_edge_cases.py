@@ -230,10 +230,9 @@ FRAMES = [  # made-up frames: (payload, expected reason, expected value)
 
 
 def test_telemetry_reasons(spark):
-    df = spark.createDataFrame([(p,) for p, _, _ in FRAMES], "value binary")
-    parsed = read_telemetry(F.col("value"))
-    got = df.select(parsed["reason"].alias("r"), parsed["value"].alias("v"),
-                    parsed["event_time"].alias("t")).collect()
+    df = spark.createDataFrame([(i, p) for i, (p, _, _) in enumerate(FRAMES)], "i int, value binary")
+    got = read_telemetry(df).orderBy("i").select(F.col("reason").alias("r"), F.col("reading").alias("v"),
+                                                 F.col("event_time").alias("t")).collect()
     for (payload, reason, value), row in zip(FRAMES, got):
         assert row.r == reason, payload
         if reason is None:
@@ -243,8 +242,7 @@ def test_telemetry_reasons(spark):
 def test_nan_reading_parses_and_blocks_alert(spark):
     df = spark.createDataFrame([(b'{"datetime":"5-3-2024_7:4:9","measurements":[{"id":"H","value":"NaN"}]}',)],
                                "value binary")
-    parsed = read_telemetry(F.col("value"))
-    row = df.select(parsed["reason"].alias("r"), parsed["value"].alias("v")).first()
+    row = read_telemetry(df).select(F.col("reason").alias("r"), F.col("reading").alias("v")).first()
     assert row.r is None and math.isnan(row.v)
 
 
@@ -301,10 +299,9 @@ BILLS = [  # made-up payloads: (payload, error, event_time, fraud)
 
 
 def test_billing_errors(spark):
-    df = spark.createDataFrame([(p,) for p, *_ in BILLS], "value binary")
-    parsed = read_billing(F.col("value"))
-    got = df.select(parsed["error"].alias("e"), parsed["event_time"].alias("t"),
-                    parsed["fraud"].alias("f")).collect()
+    df = spark.createDataFrame([(i, p) for i, (p, *_) in enumerate(BILLS)], "i int, value binary")
+    got = read_billing(df).orderBy("i").select(F.col("error").alias("e"), F.col("event_time").alias("t"),
+                                               F.col("fraud").alias("f")).collect()
     for (payload, err, t, f), row in zip(BILLS, got):
         assert (row.e, row.t, row.f) == (err, t, f), payload
 
