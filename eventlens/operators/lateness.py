@@ -21,21 +21,39 @@ from pyspark.sql import functions as F
 
 
 def with_max_seen(df: DataFrame, event_col: str, arrival_col: str,
-                  bucket_seconds: int = 60) -> DataFrame:
-    """Add ``max_seen_time``: the latest ``event_col`` among rows whose
+                  bucket_seconds: int = 60, out_col: str = "max_seen_time") -> DataFrame:
+    """Add ``out_col``: the latest ``event_col`` among rows whose
     ``arrival_col`` is strictly earlier (null when there are none)."""
+    return with_running_maxima(df, arrival_col, {out_col: F.col(event_col)}, bucket_seconds)
+
+
+def with_running_maxima(df: DataFrame, arrival_col: str, events: dict,
+                        bucket_seconds: int = 60) -> DataFrame:
+    """For each ``name -> expression`` in ``events``, add column ``name``:
+    the maximum of the expression over rows that arrived strictly earlier.
+    Rows where an expression is null do not count for it, so one pass can
+    track several feeds merged into one table."""
     arrival_us = F.unix_micros(F.col(arrival_col))
     rows = (df.withColumn("_arr_us", arrival_us)
             .withColumn("_bucket", F.floor(F.col("_arr_us") / F.lit(bucket_seconds * 1_000_000))))
-    per_bucket = rows.groupBy("_bucket").agg(F.max(event_col).alias("_bucket_max"))
+    for name, expr in events.items():
+        rows = rows.withColumn(f"_ev_{name}", expr)
+    per_bucket = rows.groupBy("_bucket").agg(
+        *[F.max(f"_ev_{name}").alias(f"_bmax_{name}") for name in events])
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_before"))
+    before = per_bucket.select(
+        "_bucket", *[F.max(f"_bmax_{name}").over(earlier_buckets).alias(f"_before_{name}")
+                     for name in events])
     earlier_rows = (Window.partitionBy("_bucket").orderBy("_arr_us")
                     .rangeBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_inside", F.max(event_col).over(earlier_rows))
-    return (rows.join(before, "_bucket", "left")
-            .withColumn("max_seen_time", F.greatest("_before", "_inside"))
-            .drop("_bucket", "_arr_us", "_before", "_inside"))
+    for name in events:
+        rows = rows.withColumn(f"_inside_{name}", F.max(f"_ev_{name}").over(earlier_rows))
+    joined = rows.join(before, "_bucket", "left")
+    for name in events:
+        joined = joined.withColumn(name, F.greatest(f"_before_{name}", f"_inside_{name}"))
+    drop = ["_bucket", "_arr_us"] + [f"_{k}_{name}" for name in events
+                                      for k in ("ev", "before", "inside")]
+    return joined.drop(*drop)
 
 
 def late_rows(df: DataFrame, event_col: str, arrival_col: str, tolerance_s: int,

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -29,6 +28,8 @@ from eventlens.plans import telemetry as telemetry_plans
 from eventlens.schemas import RIDE_EVENTS, RIDE_FARES, TOPIC_RECORDS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table_stream
+from eventlens.operators.arrival_order import ship_by_value
+from eventlens.streaming import pairing
 from eventlens.streaming.sinks import to_table, to_tables, to_topic
 
 RIDE_DISORDER = "60 seconds"
@@ -134,56 +135,6 @@ def start_hourly_top_driver(spark, input_path, output_path, checkpoint, *, once=
     return to_table(top, output_path, checkpoint, once=once, name="hourly_top_driver")
 
 
-_PAIR_STATE = T.StructType([T.StructField("side", T.IntegerType()),
-                            T.StructField("row", T.StringType())])
-_PAIR_OUT = T.StructType([
-    T.StructField("ride_id", T.LongType()), T.StructField("start_time", T.TimestampType()),
-    T.StructField("end_time", T.TimestampType()), T.StructField("start_lon", T.FloatType()),
-    T.StructField("start_lat", T.FloatType()), T.StructField("end_lon", T.FloatType()),
-    T.StructField("end_lat", T.FloatType()), T.StructField("taxi_id", T.LongType()),
-    T.StructField("driver_id", T.LongType()), T.StructField("fare_time", T.TimestampType()),
-    T.StructField("payment_type", T.StringType()), T.StructField("tip", T.FloatType()),
-    T.StructField("tolls", T.FloatType()), T.StructField("total_fare", T.FloatType()),
-])
-_RIDE_PART = ["start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat",
-              "taxi_id", "driver_id"]
-_FARE_PART = ["fare_time", "payment_type", "tip", "tolls", "total_fare"]
-
-
-def _pair_slot(key, batches, state):
-    """One waiting row per ride id: a row meets a waiting row of the other
-    side and pairs with it (freeing the slot), or takes the slot."""
-    import json
-
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "side", "t"],
-                                                                   kind="stable")
-    waiting = None
-    if state.exists:
-        side, payload = state.get
-        waiting = (side, json.loads(payload))
-    pairs = []
-    for rec in rows.to_dict("records"):
-        part = {c: rec[c] for c in (_RIDE_PART if rec["side"] == 0 else _FARE_PART)}
-        part = {k: (None if pd.isna(v) else (v.isoformat() if hasattr(v, "isoformat") else v))
-                for k, v in part.items()}
-        if waiting is not None and waiting[0] != rec["side"]:
-            ride, fare = (part, waiting[1]) if rec["side"] == 0 else (waiting[1], part)
-            pairs.append({"ride_id": key[0], **ride, **fare})
-            waiting = None
-        else:
-            waiting = (int(rec["side"]), part)
-    if waiting is None:
-        state.remove()
-    else:
-        state.update((waiting[0], json.dumps(waiting[1])))
-    out = pd.DataFrame(pairs, columns=_PAIR_OUT.fieldNames())
-    for c in ("start_time", "end_time", "fare_time"):
-        out[c] = pd.to_datetime(out[c], utc=True)
-    yield out
-
-
 def start_enriched_rides(spark, rides_path, fares_path, output_path, checkpoint, *, once=False,
                          files_per_batch=1) -> StreamingQuery:
     """Rides paired with fares as both feeds arrive, one waiting row per
@@ -191,19 +142,22 @@ def start_enriched_rides(spark, rides_path, fares_path, output_path, checkpoint,
     ensure_utc(spark)
     ends = read_table_stream(spark, rides_path, RIDE_EVENTS, files_per_batch).where(~F.col("is_start"))
     fares = read_table_stream(spark, fares_path, RIDE_FARES, files_per_batch)
-    null = {c: F.lit(None) for c in _RIDE_PART + _FARE_PART}
+    ride_part, fare_part = pairing.RIDE_PART, pairing.FARE_PART
+    null = {c: F.lit(None) for c in ride_part + fare_part}
     r = ends.select("ride_id", "arrival_time", F.lit(0).alias("side"), F.col("end_time").alias("t"),
-                    *[F.col(c) for c in _RIDE_PART],
+                    *[F.col(c) for c in ride_part],
                     *[null[c].cast(dt).alias(c) for c, dt in
-                      zip(_FARE_PART, ["timestamp", "string", "float", "float", "float"])])
+                      zip(fare_part, ["timestamp", "string", "float", "float", "float"])])
     f = fares.select("ride_id", "arrival_time", F.lit(1).alias("side"), F.col("event_time").alias("t"),
                      *[null[c].cast(dt).alias(c) for c, dt in
-                       zip(_RIDE_PART, ["timestamp", "timestamp", "float", "float", "float", "float",
-                                        "bigint", "bigint"])],
+                       zip(ride_part, ["timestamp", "timestamp", "float", "float", "float", "float",
+                                       "bigint", "bigint"])],
                      F.col("event_time").alias("fare_time"), "payment_type", "tip", "tolls",
                      "total_fare")
+    ship_by_value(pairing.__name__)
     pairs = r.unionByName(f).groupBy("ride_id").applyInPandasWithState(
-        _pair_slot, _PAIR_OUT, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
+        pairing.pair_slot, pairing.PAIR_OUT, pairing.PAIR_STATE, "append",
+        GroupStateTimeout.NoTimeout)
     return to_table(pairs, output_path, checkpoint, once=once, name="enriched_rides")
 
 

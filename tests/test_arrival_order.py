@@ -1,0 +1,119 @@
+"""The arrival-order replays against a single global simulation: all rows
+in arrival order, one watermark, one timer queue across every key."""
+
+import collections
+import datetime as dt
+import heapq
+import math
+import os
+
+import pyarrow.parquet as pq
+
+from eventlens.plans import fares, rides
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def us(ts):
+    return (ts - EPOCH) // dt.timedelta(microseconds=1)
+
+
+def in_box(lon, lat):
+    return (lon is not None and lat is not None and not math.isnan(lon) and not math.isnan(lat)
+            and -74.30 <= lon <= -73.70 and 40.45 <= lat <= 40.95)
+
+
+def simulate(rows, disorder, on_row, on_timer):
+    """rows: dicts with 'arr', 'ev', 'feed', 'keep', 'key'.  The watermark
+    before a row is min over feeds of (max event time of earlier-arrived rows
+    of that feed) - disorder; due timers fire first."""
+    feeds = sorted({r["feed"] for r in rows})
+    seen = {f: None for f in feeds}
+    timers = []
+    by_arrival = collections.defaultdict(list)
+    for r in rows:
+        by_arrival[r["arr"]].append(r)
+    for arr in sorted(by_arrival):
+        group = by_arrival[arr]
+        if all(seen[f] is not None for f in feeds):
+            wm = min(seen.values()) - disorder
+            while timers and timers[0][0] <= wm:
+                t, key = heapq.heappop(timers)
+                on_timer(key, t)
+        for r in sorted(group, key=lambda r: (r.get("order", 0), r["ev"])):
+            if r["keep"]:
+                for t in on_row(r):
+                    heapq.heappush(timers, (t, r["key"]))
+        for r in group:
+            seen[r["feed"]] = r["ev"] if seen[r["feed"]] is None else max(seen[r["feed"]], r["ev"])
+    while timers:
+        t, key = heapq.heappop(timers)
+        on_timer(key, t)
+
+
+def test_long_rides_arrival_order_matches_global_simulation(spark, sf_mid):
+    table = pq.read_table(os.path.join(sf_mid, "ride_events.parquet")).to_pylist()
+    rows = []
+    for r in table:
+        ev = us(r["start_time"] if r["is_start"] else r["end_time"])
+        keep = in_box(r["start_lon"], r["start_lat"]) and in_box(r["end_lon"], r["end_lat"])
+        rows.append({"arr": us(r["arrival_time"]), "ev": ev, "feed": "r", "keep": keep,
+                     "key": r["ride_id"], "start": r["is_start"], "row": r})
+    state, fired, alerts = {}, set(), []
+
+    def on_row(r):
+        if not r["start"] or state.get(r["key"]) is None:
+            state[r["key"]] = r
+        return [r["ev"] + 7_200_000_000]
+
+    def on_timer(key, t):
+        if (key, t) in fired:
+            return
+        fired.add((key, t))
+        s = state.pop(key, None)
+        if s is not None and s["start"]:
+            alerts.append((key, us(s["row"]["arrival_time"])))
+
+    simulate(rows, 60_000_000, on_row, on_timer)
+    got = sorted((r.ride_id, us(r.arrival_time.replace(tzinfo=dt.timezone.utc)))
+                 for r in rides.long_rides_arrival_order(spark, sf_mid).collect())
+    assert got == sorted(alerts)
+
+
+def test_fare_reconciliation_arrival_order_matches_global_simulation(spark, sf_mid):
+    ride_rows = pq.read_table(os.path.join(sf_mid, "ride_events.parquet")).to_pylist()
+    fare_rows = pq.read_table(os.path.join(sf_mid, "ride_fares.parquet")).to_pylist()
+    rows = []
+    for r in ride_rows:
+        ev = us(r["start_time"] if r["is_start"] else r["end_time"])
+        rows.append({"arr": us(r["arrival_time"]), "ev": ev, "feed": "r", "order": 0,
+                     "keep": (not r["is_start"]) and r["ride_id"] % 1000 != 0,
+                     "key": r["ride_id"], "side": 0})
+    for f in fare_rows:
+        rows.append({"arr": us(f["arrival_time"]), "ev": us(f["event_time"]), "feed": "f",
+                     "order": 1, "keep": True, "key": f["ride_id"], "side": 1})
+    slots, fired, out = collections.defaultdict(lambda: {0: None, 1: None}), set(), []
+
+    def on_row(r):
+        s = slots[r["key"]]
+        other = 1 - r["side"]
+        if s[other] is not None:
+            s[other] = None
+            return []
+        s[r["side"]] = r
+        return [r["ev"] + (21_600_000_000 if r["side"] == 1 else 0)]
+
+    def on_timer(key, t):
+        if (key, t) in fired:
+            return
+        fired.add((key, t))
+        s = slots[key]
+        for side in (1, 0):
+            if s[side] is not None:
+                out.append(("ride" if side == 0 else "fare", key, s[side]["arr"]))
+                s[side] = None
+
+    simulate(rows, 0, on_row, on_timer)
+    got = sorted((r.side, r.ride_id, us(r.arrival_time.replace(tzinfo=dt.timezone.utc)))
+                 for r in fares.fare_reconciliation_arrival_order(spark, sf_mid).collect())
+    assert got == sorted(out)
