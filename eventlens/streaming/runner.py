@@ -93,6 +93,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--set", action="append", dest="params", metavar="NAME=VALUE")
     parser.add_argument("--once", action="store_true")
     parser.add_argument("--files-per-batch", type=int, default=1)
+    parser.add_argument("--console", action="store_true",
+                        help="also print the output table's new rows as they are written")
     args = parser.parse_args(argv)
     spark = build_session(f"eventlens-{args.name or args.job}", master=args.master)
     params = _params(args.params)
@@ -116,7 +118,14 @@ def main(argv: list[str] | None = None) -> int:
     if any(p is None for p in paths):
         parser.error(f"{args.job} needs --{' --'.join(l.replace('_', '-') for l in locations)}")
     started = fn(spark, *paths, once=args.once, files_per_batch=args.files_per_batch, **params)
-    for query in started if isinstance(started, list) else [started]:
+    queries = started if isinstance(started, list) else [started]
+    if args.console:
+        from eventlens.sources.tables import read_table_stream
+        from eventlens.streaming.sinks import to_console
+        written = spark.read.parquet(args.output).schema
+        queries.append(to_console(read_table_stream(spark, args.output, written, 10),
+                                  f"{args.checkpoint.rstrip('/')}_console", once=args.once))
+    for query in queries:
         query.awaitTermination()
     return 0
 

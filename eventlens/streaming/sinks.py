@@ -77,3 +77,11 @@ def to_topic(df: DataFrame, payload_col: str, topic_path: str, checkpoint: str,
     if name:
         w = w.queryName(name)
     return _trigger(w, once, interval).start()
+
+
+def to_console(df: DataFrame, checkpoint: str, *, mode: str = "append", once: bool = False,
+               interval: str = "10 seconds", rows: int = 50) -> StreamingQuery:
+    """Print each micro-batch's rows, for watching a job by eye."""
+    w = (df.writeStream.format("console").option("checkpointLocation", checkpoint)
+         .option("numRows", rows).option("truncate", "false").outputMode(mode))
+    return _trigger(w, once, interval).start()

@@ -111,3 +111,43 @@ def test_sensor_alerts_publish_csv_lines(spark, scratch):
     run(jobs.start_sensor_alerts(spark, src, topic, chk, once=True))
     lines = [bytes(r.value).decode() for r in rows_of(spark, topic)]
     assert lines == ["2024-03-05 00:00:05,H,45.0"]
+
+
+def test_topic_chain_equals_popular_places(spark, sf_small, scratch):
+    """Publish cleansed rides to a topic with one job, count popular places
+    from the topic with another; with all rows in one batch and a flush row
+    after it, nothing is late and the result equals the batch job."""
+    import pyspark.sql.functions as F
+
+    from eventlens.plans import rides as ride_plans
+    from eventlens.sources.tables import read_table
+    src, topic = f"{scratch}/rides", f"{scratch}/topic"
+    read_table(spark, sf_small, "ride_events").coalesce(1).write.parquet(src)
+    run(jobs.start_ride_cleansing_to_topic(spark, src, topic, f"{scratch}/chk1", once=True))
+    time.sleep(1.1)
+    flush = [ride(10 ** 9, True, FAR, at(60, FAR), FAR)]
+    land(spark, flush, RIDE_EVENTS, src)
+    run(jobs.start_ride_cleansing_to_topic(spark, src, topic, f"{scratch}/chk1", once=True))
+    out = f"{scratch}/popular"
+    run(jobs.start_popular_places_from_topic(spark, topic, out, f"{scratch}/chk2", once=True))
+    run(jobs.start_popular_places_from_topic(spark, topic, out, f"{scratch}/chk2", once=True))
+    got = spark.read.parquet(out).select("cell_id", "lon", "lat", "window_end", "is_start",
+                                         "ride_count")
+    want = ride_plans.popular_places(spark, sf_small)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.where(F.col("window_end") > int(FAR.timestamp() * 1000) - 10 ** 7).count() == 0
+
+
+def test_late_rows_are_dropped_by_the_watermark(spark, scratch):
+    src, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
+    land(spark, [ride(i, True, at(3600), at(4000), at(3601)) for i in range(20)], RIDE_EVENTS, src)
+    # Spark drops late rows against the watermark of the batch before the
+    # previous one, so one batch separates the rows that set it from the late ones.
+    land(spark, [ride(50, True, at(3610), at(4000), at(3650))], RIDE_EVENTS, src)
+    land(spark, [ride(100 + i, True, at(420), at(1000), at(3700)) for i in range(20)], RIDE_EVENTS, src)
+    land(spark, [ride(999, True, FAR, at(60, FAR), FAR)], RIDE_EVENTS, src)
+    for _ in range(2):
+        run(jobs.start_popular_places(spark, src, out, chk, once=True))
+    ends = sorted({r.window_end for r in rows_of(spark, out)})
+    base = int(T0.timestamp() * 1000)
+    assert ends == [base + 3_900_000, base + 4_200_000, base + 4_500_000]
