@@ -8,11 +8,12 @@ request log a token is a client address, not validated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import decode_utf8, tokens
 from eventlens.functions.timefn import window_end_millis
+from eventlens.operators.ranking import top_k_per_group
 from eventlens.operators.windows import tumbling_count
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table
@@ -70,19 +71,18 @@ def approx_top_search_terms(spark: SparkSession, data_dir: str, k: int = 10,
     """The ``k`` most frequent terms per hour of arrival time.
 
     Counts are exact (a partial-aggregated ``groupBy``), so they meet any
-    count-error bound; the ranking then sorts only the distinct terms of one
-    hour, never its raw rows.  Ties at the cut go to the smaller term.
+    count-error bound.  The ranking is salted: each hash bucket of an hour's
+    terms keeps its own top ``k`` first, so no task sorts all of a busy
+    hour's distinct terms.  Ties at the cut go to the smaller term.
     """
     ensure_utc(spark)
     terms = line_tokens(read_table(spark, data_dir, "search_lines", spread=True), "term")
     counts = (terms.groupBy(F.window("arrival_time", size), "term")
               .agg(F.count(F.lit(1)).alias("approx_count"))
               .select(window_end_millis().alias("window_end"), "term", "approx_count"))
-    rank = F.row_number().over(Window.partitionBy("window_end")
-                               .orderBy(F.desc("approx_count"), F.asc("term")))
-    return (counts.withColumn("term_rank", rank.cast("int"))
-            .where(F.col("term_rank") <= k)
-            .select("window_end", "term", "approx_count", "term_rank"))
+    top = top_k_per_group(counts, "window_end", [F.desc("approx_count"), F.asc("term")], k,
+                          rank_col="term_rank", salt_col="term")
+    return top.select("window_end", "term", "approx_count", "term_rank")
 
 
 # --- request log -----------------------------------------------------------
