@@ -34,11 +34,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     splits than there are cores (one unsplittable file, say), so CPU-heavy
     decoding is not serialised in one task.  A scan that already has enough
     splits -- any large table -- is returned unchanged, with no shuffle."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
