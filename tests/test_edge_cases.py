@@ -329,3 +329,16 @@ def test_ride_feed_round_trip_is_exact(spark):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else
                      (struct.pack("f", v) if isinstance(v, float) else v) for v in r)
     assert sorted(map(canon, df.collect()), key=repr) == sorted(map(canon, back.collect()), key=repr)
+
+
+def test_pair_once_exact_copies(spark):
+    """A copied fare can pair again after the first copy was consumed; any
+    further copies only replace the waiting row."""
+    r1 = ride(1, False, at(0), at(5), at(1), elat=40.701)
+    f1 = fare(1, at(0), at(2), tip=1.0)
+    r2 = ride(1, False, at(0), at(5), at(3), elat=40.702)
+    rows_r, rows_f = [r1, r2], [f1, f1, f1, f1]
+    got = pair_once(rides_df(spark, rows_r), fares_df(spark, rows_f)).collect()
+    assert sorted((round(r.end_lat, 3), r.tip) for r in got) == [(40.701, 1.0), (40.702, 1.0)]
+    got = pair_once(rides_df(spark, [r1, r1, r1]), fares_df(spark, [fare(1, at(0), at(9))])).collect()
+    assert len(got) == 1
