@@ -66,3 +66,13 @@ def read_kafka_topic(spark: SparkSession, brokers: str, topic: str) -> DataFrame
                       F.col("offset").alias("topic_offset"),
                       F.col("timestamp").alias("arrival_time"),
                       F.col("value"))
+
+
+def write_kafka_topic(stream: DataFrame, payload_col: str, brokers: str, topic: str,
+                      checkpoint: str):
+    """Publish a stream's payloads, unkeyed, to a Kafka topic (at least
+    once).  Needs the Spark Kafka connector on the classpath."""
+    return (stream.select(F.col(payload_col).cast("string").alias("value"))
+            .writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", brokers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())
