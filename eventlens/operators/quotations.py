@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import shared_work_dir
+
 QUOTATION_COLUMNS = ["id", "id_user", "price", "products", "created_at", "updated_at"]
 BODY = ["id_user", "price", "products"]
 
@@ -61,12 +63,24 @@ def new_ids(posts: DataFrame, base: int, first_seq: int) -> Column:
     return (F.lit(base) + F.col("request_seq") - F.lit(first_seq) + F.lit(1)).cast("bigint")
 
 
-def first_deletes(table: DataFrame, requests: DataFrame) -> DataFrame:
+def present_targets(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ids that some request names and that exist in the table.
+
+    The table is the probe side of a semi join against the distinct
+    requested ids, so a large table is scanned (id column only) without
+    being shuffled when the batch of requests is small enough to broadcast;
+    the result is no larger than the batch."""
+    named = requests.where(F.col("id").isNotNull()).select("id").distinct()
+    return table.select("id").join(named, "id", "left_semi")
+
+
+def first_deletes(targets: DataFrame, requests: DataFrame) -> DataFrame:
     """Per present id named by a DELETE, the ``request_seq`` of its first
-    DELETE -- the one that removes it."""
+    DELETE -- the one that removes it.  ``targets`` is
+    :func:`present_targets`."""
     dels = (requests.where((F.col("method") == "DELETE") & F.col("id").isNotNull())
             .groupBy("id").agg(F.min("request_seq").alias("deleted_at_seq")))
-    return dels.join(table.select("id"), "id", "left_semi")
+    return dels.join(targets, "id", "left_semi")
 
 
 def final_updates(table: DataFrame, puts: DataFrame) -> DataFrame:
@@ -117,39 +131,51 @@ def inserted_rows(posts: DataFrame, base: int, first_seq: int) -> DataFrame:
                         F.col("received_at").alias("updated_at"))
 
 
-def request_statuses(table: DataFrame, requests: DataFrame, base: int, first_seq: int) -> DataFrame:
-    """The service's answer to each request, given the batch is applied in
-    ``request_seq`` order."""
-    present = table.select("id", F.lit(True).alias("_present"))
-    dels = first_deletes(table, requests)
-    r = (with_validation(requests)
-         .join(present, "id", "left")
-         .join(dels, "id", "left"))
-    is_present = F.coalesce(F.col("_present"), F.lit(False))
-    alive = is_present & (F.col("deleted_at_seq").isNull()
-                          | (F.col("request_seq") < F.col("deleted_at_seq")))
+def request_facts(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request with what the service needs to answer it:
+    ``valid``/``error`` (bodies), ``alive`` (the id exists when the request
+    is handled) and ``removes`` (this DELETE is the one that removes it).
+
+    The result is as large as the batch, not the table, and every answer
+    and table change derives from it.  It is checkpointed (a reliable copy
+    in the session's checkpoint folder), so those derivations read it
+    instead of re-running its joins with the table."""
+    targets = present_targets(table, requests)
+    dels = first_deletes(targets, requests)
+    facts = (with_validation(requests)
+             .join(targets.select("id", F.lit(True).alias("_present")), "id", "left")
+             .join(dels, "id", "left"))
+    present = F.coalesce(F.col("_present"), F.lit(False))
+    alive = present & (F.col("deleted_at_seq").isNull()
+                       | (F.col("request_seq") < F.col("deleted_at_seq")))
+    removes = (F.col("method") == "DELETE") & present & (F.col("request_seq") == F.col("deleted_at_seq"))
+    out = facts.select(*requests.columns, "valid", "error", alive.alias("alive"),
+                       removes.alias("removes"))
+    shared_work_dir(out.sparkSession)
+    return out.checkpoint(eager=True)
+
+
+def request_statuses(facts: DataFrame, base: int, first_seq: int) -> DataFrame:
+    """The service's answer to each request, from :func:`request_facts`."""
     method = F.col("method")
     status = (F.when(method == "POST", F.when(F.col("valid"), 200).otherwise(400))
-              .when(method == "GET", F.when(alive, 200).otherwise(404))
-              .when(method == "PUT", F.when(~F.col("valid"), 400).when(alive, 200).otherwise(404))
-              .when(method == "DELETE",
-                    F.when(is_present & (F.col("request_seq") == F.col("deleted_at_seq")), 200)
+              .when(method == "GET", F.when(F.col("alive"), 200).otherwise(404))
+              .when(method == "PUT", F.when(~F.col("valid"), 400).when(F.col("alive"), 200)
                     .otherwise(404))
+              .when(method == "DELETE", F.when(F.col("removes"), 200).otherwise(404))
               .otherwise(405))
-    out_id = F.when((method == "POST") & F.col("valid"), new_ids(requests, base, first_seq)) \
+    out_id = F.when((method == "POST") & F.col("valid"), new_ids(facts, base, first_seq)) \
         .when(method == "POST", F.lit(None).cast("bigint")).otherwise(F.col("id"))
-    return r.select("request_seq", "method", out_id.alias("id"), status.cast("int").alias("status"))
+    return facts.select("request_seq", "method", out_id.alias("id"), status.cast("int").alias("status"))
 
 
-def apply_requests(table: DataFrame, requests: DataFrame, base: int, first_seq: int) -> DataFrame:
+def apply_requests(table: DataFrame, facts: DataFrame, base: int, first_seq: int) -> DataFrame:
     """The table after the whole batch: deleted ids gone, PUTs before each
     id's deletion applied, valid POSTs appended."""
-    dels = first_deletes(table, requests)
-    puts = (valid_requests(requests, "PUT").where(F.col("id").isNotNull())
-            .join(table.select("id"), "id", "left_semi")
-            .join(dels, "id", "left")
-            .where(F.col("deleted_at_seq").isNull() | (F.col("request_seq") < F.col("deleted_at_seq"))))
-    survivors = table.join(dels, "id", "left_anti")
+    removed = facts.where(F.col("removes")).select("id")
+    puts = facts.where((F.col("method") == "PUT") & F.col("valid") & F.col("alive"))
+    survivors = table.join(removed, "id", "left_anti")
     updated = apply_updates(survivors, puts)
-    inserted = inserted_rows(valid_requests(requests, "POST"), base, first_seq).drop("request_seq")
+    posts = facts.where((F.col("method") == "POST") & F.col("valid"))
+    inserted = inserted_rows(posts, base, first_seq).drop("request_seq")
     return updated.unionByName(inserted)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from eventlens.operators.quotations import (QUOTATION_COLUMNS, apply_requests, next_id_offset,
-                                            request_statuses)
+                                            request_facts, request_statuses)
 from eventlens.session import ensure_utc
 from eventlens.sources.snapshots import write_snapshot
 from eventlens.sources.tables import read_table, table_path
@@ -22,8 +22,9 @@ def run_quotation_batch(spark: SparkSession, data_dir: str, output_dir: str) ->
     requests = read_table(spark, data_dir, "quotation_requests")
     base, first_seq = next_id_offset(table, requests)
     inputs = [table_path(data_dir, "quotations"), table_path(data_dir, "quotation_requests")]
-    new_table = apply_requests(table, requests, base, first_seq).select(*QUOTATION_COLUMNS)
-    statuses = request_statuses(table, requests, base, first_seq)
+    facts = request_facts(table, requests)
+    new_table = apply_requests(table, facts, base, first_seq).select(*QUOTATION_COLUMNS)
+    statuses = request_statuses(facts, base, first_seq)
     write_snapshot(new_table, f"{output_dir.rstrip('/')}/quotations", read_from=inputs)
     write_snapshot(statuses, f"{output_dir.rstrip('/')}/statuses", read_from=inputs)
     return {"quotations": f"{output_dir.rstrip('/')}/quotations",

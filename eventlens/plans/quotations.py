@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.quotations import (QUOTATION_COLUMNS, apply_requests, apply_updates,
-                                            inserted_rows, next_id_offset, request_statuses,
-                                            valid_requests, with_validation)
-from eventlens.session import ensure_utc
+                                            inserted_rows, next_id_offset, present_targets,
+                                            request_facts, request_statuses, valid_requests,
+                                            with_validation)
+from eventlens.session import ensure_utc, shared_work_dir
 from eventlens.sources.tables import read_table
 
 
@@ -56,8 +57,9 @@ def update_quotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after applying valid updates in order; never inserts."""
     table, requests = _inputs(spark, data_dir)
     puts = (valid_requests(requests, "PUT").where(F.col("id").isNotNull())
-            .join(table.select("id"), "id", "left_semi"))
-    return apply_updates(table, puts).select(*QUOTATION_COLUMNS)
+            .join(present_targets(table, requests), "id", "left_semi"))
+    shared_work_dir(spark)
+    return apply_updates(table, puts.checkpoint(eager=True)).select(*QUOTATION_COLUMNS)
 
 
 def delete_quotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +80,15 @@ def quotation_request_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status the service returns for each request of the batch."""
     table, requests = _inputs(spark, data_dir)
     base, first_seq = next_id_offset(table, requests)
-    return request_statuses(table, requests, base, first_seq)
+    return request_statuses(request_facts(table, requests), base, first_seq)
 
 
 def quotation_requests_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotation table after the whole batch, applied in arrival order."""
     table, requests = _inputs(spark, data_dir)
     base, first_seq = next_id_offset(table, requests)
-    return apply_requests(table, requests, base, first_seq).select(*QUOTATION_COLUMNS)
+    facts = request_facts(table, requests)
+    return apply_requests(table, facts, base, first_seq).select(*QUOTATION_COLUMNS)
 
 
 # --- SQL statements of the same results (DuckDB) --------------------------
