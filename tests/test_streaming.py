@@ -151,3 +151,35 @@ def test_late_rows_are_dropped_by_the_watermark(spark, scratch):
     ends = sorted({r.window_end for r in rows_of(spark, out)})
     base = int(T0.timestamp() * 1000)
     assert ends == [base + 3_900_000, base + 4_200_000, base + 4_500_000]
+
+
+def test_billing_stream_routes_errors_to_quarantine(spark, scratch):
+    src, events, quarantine = f"{scratch}/in", f"{scratch}/events", f"{scratch}/quarantine"
+
+    def rec(offset, payload):
+        return (0, offset, at(offset), payload)
+    land(spark, [rec(0, b'{"timestamp":"1709510404911","fraud":"0"}'),
+                 rec(1, b'{"timestamp":1709510404999,"fraud":1}'),
+                 rec(2, b"not json"), rec(3, None)], TOPIC_RECORDS, src)
+    run(jobs.start_ingest_billing(spark, src, events, quarantine, f"{scratch}/chk", once=True))
+    land(spark, [rec(4, b'{"timestamp":"1","fraud":"yes"}')], TOPIC_RECORDS, src)
+    run(jobs.start_ingest_billing(spark, src, events, quarantine, f"{scratch}/chk", once=True))
+    got = sorted((r.topic_offset, r.event_time, r.fraud) for r in rows_of(spark, events))
+    assert got == [(0, 1709510404911, 0), (1, 1709510404999, 1)]
+    assert sorted((r.topic_offset, r.error) for r in rows_of(spark, quarantine)) == \
+        [(2, "not_json"), (3, "not_json"), (4, "bad_fraud")]
+
+
+def test_billing_dedupe_stream_counts_each_event_once(spark, scratch):
+    src, out = f"{scratch}/in", f"{scratch}/out"
+
+    def rec(offset, payload):
+        return (0, offset, at(offset), payload)
+    land(spark, [rec(0, b'{"timestamp":"1709510404911","fraud":"0"}'),
+                 rec(1, b'{"timestamp":1709510404911,"fraud":0}')], TOPIC_RECORDS, src)
+    land(spark, [rec(2, b'{"timestamp":"1709510404911","fraud":"0"}'),
+                 rec(3, b'{"timestamp":"1709510409000","fraud":"1"}')], TOPIC_RECORDS, src)
+    for _ in range(2):
+        run(jobs.start_dedupe_billing_events(spark, src, out, f"{scratch}/chk", once=True))
+    assert sorted((r.event_time, r.fraud) for r in rows_of(spark, out)) == \
+        [(1709510404911, 0), (1709510409000, 1)]
