@@ -314,3 +314,55 @@ def start_dedupe_billing_events(spark, topic_path, output_path, checkpoint, *, o
                 .dropDuplicates(["_t", "event_time", "fraud"]).drop("_t"))
     return to_table(distinct, output_path, checkpoint, once=once, name="dedupe_billing_events")
 
+
+
+# --- more windowed aggregates ------------------------------------------------
+
+def start_cell_window_counts(spark, input_path, output_path, checkpoint, *, once=False,
+                             files_per_batch=1, size="15 minutes", slide="5 minutes",
+                             disorder=RIDE_DISORDER, grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
+    """Departures and arrivals per cell and sliding window, no threshold."""
+    rides = ride_plans.cleanse(_rides(spark, input_path, files_per_batch), grid)
+    points = ride_plans.to_grid_points(rides, grid).withWatermark("event_time", disorder)
+    counts = ride_plans.count_cells(points, size, slide).select(
+        "cell_id", "window_end", "is_start", "ride_count")
+    return to_table(counts, output_path, checkpoint, once=once, name="cell_window_counts")
+
+
+def start_sensor_window_means(spark, topic_path, output_path, checkpoint, *, once=False,
+                              files_per_batch=1, size="5 seconds",
+                              disorder=SENSOR_DISORDER) -> StreamingQuery:
+    """Mean reading and count per sensor and window, once each closes."""
+    readings = telemetry_plans.readings_of(_records(spark, topic_path, files_per_batch))
+    means = telemetry_plans.window_means(readings.withWatermark("event_time", disorder), size)
+    return to_table(means, output_path, checkpoint, once=once, name="sensor_window_means")
+
+
+def start_billing_fraud_rate(spark, topic_path, output_path, checkpoint, *, once=False,
+                             files_per_batch=1, size="1 hour",
+                             disorder="0 seconds") -> StreamingQuery:
+    """Events, fraud events and their share per hour of event time."""
+    valid = billing_plans.valid_billing(_records(spark, topic_path, files_per_batch))
+    timed = valid.withColumn("_t", F.timestamp_millis("event_time")).withWatermark("_t", disorder)
+    counted = (timed.groupBy(F.window("_t", size))
+               .agg(F.count(F.lit(1)).alias("events"),
+                    F.count(F.when(F.col("fraud") == 1, 1)).alias("fraud_events"))
+               .select(F.unix_millis(F.col("window.end")).alias("window_end"), "events",
+                       "fraud_events",
+                       (F.col("fraud_events") / F.col("events")).cast("double").alias("fraud_share")))
+    return to_table(counted, output_path, checkpoint, once=once, name="billing_fraud_rate")
+
+
+def start_approx_distinct_clients(spark, topic_path, output_path, checkpoint, *, once=False,
+                                  files_per_batch=1, size="1 minute", lg_config_k=14,
+                                  disorder=ARRIVAL_DISORDER) -> StreamingQuery:
+    """Requests and an HLL estimate of distinct clients per minute; the
+    sketch is the window's state."""
+    toks = search_plans.line_tokens(_records(spark, topic_path, files_per_batch), "ip")
+    counted = (toks.withWatermark("arrival_time", disorder)
+               .groupBy(F.window("arrival_time", size))
+               .agg(F.count(F.lit(1)).alias("requests"),
+                    F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("distinct_clients"))
+               .select(F.unix_millis(F.col("window.end")).alias("window_end"), "requests",
+                       "distinct_clients"))
+    return to_table(counted, output_path, checkpoint, once=once, name="approx_distinct_clients")

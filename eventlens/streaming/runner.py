@@ -50,6 +50,10 @@ STREAMS = {
     "ingest_billing": (jobs.start_ingest_billing, ["input", "output", "second_output", "checkpoint"]),
     "export_billing": (jobs.start_export_billing, ["input", "output", "checkpoint"]),
     "dedupe_billing_events": (jobs.start_dedupe_billing_events, ["input", "output", "checkpoint"]),
+    "cell_window_counts": (jobs.start_cell_window_counts, ["input", "output", "checkpoint"]),
+    "sensor_window_means": (jobs.start_sensor_window_means, ["input", "output", "checkpoint"]),
+    "billing_fraud_rate": (jobs.start_billing_fraud_rate, ["input", "output", "checkpoint"]),
+    "approx_distinct_clients": (jobs.start_approx_distinct_clients, ["input", "output", "checkpoint"]),
 }
 
 

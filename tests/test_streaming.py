@@ -7,6 +7,7 @@ import time
 
 from eventlens.schemas import RIDE_EVENTS, RIDE_FARES, TOPIC_RECORDS
 from eventlens.streaming import jobs
+from tests.compare import spark_rows
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 3, 5, 0, 0, 0, tzinfo=UTC)
@@ -183,3 +184,41 @@ def test_billing_dedupe_stream_counts_each_event_once(spark, scratch):
         run(jobs.start_dedupe_billing_events(spark, src, out, f"{scratch}/chk", once=True))
     assert sorted((r.event_time, r.fraud) for r in rows_of(spark, out)) == \
         [(1709510404911, 0), (1709510409000, 1)]
+
+
+def test_more_windowed_streams_match_batch(spark, sf_small, scratch):
+    """Whole tables in one batch plus a flush: nothing is late, so each
+    windowed stream equals its batch job."""
+    import pyspark.sql.functions as F
+
+    from eventlens.plans import billing, rides, searches, telemetry
+    from eventlens.sources.tables import read_table
+
+    def one_batch(table, flush_rows, schema):
+        src = f"{scratch}/{table}"
+        read_table(spark, sf_small, table).coalesce(1).write.parquet(src)
+        time.sleep(1.1)
+        land(spark, flush_rows, schema, src)
+        return src
+
+    late = dt.datetime(2024, 4, 1, tzinfo=UTC)   # after every row of the tables
+    far_ms = int(late.timestamp() * 1000)
+    flush_frame = (9, 10 ** 9, late, b'{"datetime":"1-4-2024_0:0:0","measurements":[{"id":"H","value":1}]}')
+    cases = [
+        (jobs.start_cell_window_counts, one_batch("ride_events", [ride(10 ** 9, True, late, at(60, late), late)], RIDE_EVENTS),
+         rides.cell_window_counts(spark, sf_small), "window_end"),
+        (jobs.start_sensor_window_means, one_batch("telemetry_frames", [flush_frame], TOPIC_RECORDS),
+         telemetry.sensor_window_means(spark, sf_small), "window_end"),
+        (jobs.start_billing_fraud_rate,
+         one_batch("billing_feed", [(9, 10 ** 9, late, b'{"timestamp":"%d","fraud":"0"}' % far_ms)], TOPIC_RECORDS),
+         billing.billing_fraud_rate(spark, sf_small), "window_end"),
+        (jobs.start_approx_distinct_clients,
+         one_batch("request_lines", [(9, 10 ** 9, late, b"192.0.2.1")], TOPIC_RECORDS),
+         searches.approx_distinct_clients(spark, sf_small), "window_end"),
+    ]
+    for i, (start, src, batch, tcol) in enumerate(cases):
+        out = f"{scratch}/out{i}"
+        for _ in range(2):
+            run(start(spark, src, out, f"{scratch}/chk{i}", once=True))
+        got = spark.read.parquet(out).select(*batch.columns).where(F.col(tcol) < far_ms - 10 ** 8)
+        assert spark_rows(got) == spark_rows(batch), start.__name__
