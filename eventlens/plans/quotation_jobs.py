@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from eventlens.operators.quotations import (QUOTATION_COLUMNS, apply_requests, next_id_offset,
-                                            request_facts, request_statuses)
+from eventlens.operators.quotations import (QUOTATION_COLUMNS, apply_requests, inserted_rows,
+                                            next_id_offset, request_facts, request_statuses,
+                                            valid_requests)
 from eventlens.session import ensure_utc
 from eventlens.sources.snapshots import write_snapshot
 from eventlens.sources.tables import read_table, table_path
@@ -29,3 +30,18 @@ def run_quotation_batch(spark: SparkSession, data_dir: str, output_dir: str) ->
     write_snapshot(statuses, f"{output_dir.rstrip('/')}/statuses", read_from=inputs)
     return {"quotations": f"{output_dir.rstrip('/')}/quotations",
             "statuses": f"{output_dir.rstrip('/')}/statuses"}
+
+
+def append_inserts(spark: SparkSession, data_dir: str, table_dir: str) -> dict:
+    """Append the rows created by the batch's valid POSTs to a Parquet
+    quotation table (typically the one in ``data_dir``).  Ids are fresh, so
+    the appended rows never collide with existing ones."""
+    ensure_utc(spark)
+    table = read_table(spark, data_dir, "quotations")
+    requests = read_table(spark, data_dir, "quotation_requests")
+    base, first_seq = next_id_offset(table, requests)
+    rows = inserted_rows(valid_requests(requests, "POST"), base, first_seq).select(*QUOTATION_COLUMNS)
+    rows = rows.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else rows.cache()
+    count = rows.count()
+    rows.write.mode("append").parquet(table_dir)
+    return {"appended": count, "table": table_dir}

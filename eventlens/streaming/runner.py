@@ -14,6 +14,9 @@ Batch jobs write their result as a table::
     python -m eventlens.streaming.runner quotation_requests_apply \\
         --data /data/tables --output /data/quotations/v2
 
+    python -m eventlens.streaming.runner append_quotations \\
+        --data /data/tables --output /data/tables/quotations.parquet
+
 ``--set name=value`` passes a job parameter (numbers are parsed).  With
 ``--once`` a stream processes what is available and stops; otherwise it
 runs until stopped and resumes from its checkpoint on restart.  Ship the
@@ -89,7 +92,11 @@ def batch_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="eventlens")
+    parser = argparse.ArgumentParser(
+        prog="eventlens",
+        description="streaming jobs: " + ", ".join(sorted(STREAMS)) + "; batch jobs: 'batch <name>'"
+                    " (any job in eventlens.plans), quotation_requests_apply, append_quotations,"
+                    " tip_model, ride_duration_model")
     parser.add_argument("job")
     parser.add_argument("name", nargs="?", help="batch job name, after 'batch'")
     for opt in ("input", "fares", "output", "second_output", "checkpoint", "data", "master"):
@@ -113,8 +120,13 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps(train(spark, args.data, args.output, **params)))
         return 0
     if args.job == "batch":
+        from eventlens.sources.snapshots import write_snapshot
         fn = batch_jobs()[args.name]
-        fn(spark, args.data, **params).write.mode("overwrite").parquet(args.output)
+        write_snapshot(fn(spark, args.data, **params), args.output, read_from=[args.data])
+        return 0
+    if args.job == "append_quotations":
+        from eventlens.plans.quotation_jobs import append_inserts
+        print(json.dumps(append_inserts(spark, args.data, args.output)))
         return 0
 
     fn, locations = STREAMS[args.job]

@@ -35,3 +35,24 @@ def test_every_batch_job_is_listed():
     for name in ("popular_places", "quotation_requests_apply", "long_rides_arrival_order",
                  "tip_model", "approx_top_search_terms"):
         assert name in jobs
+
+
+def test_batch_output_may_not_overlap_its_input(spark, sf_small, scratch):
+    import pytest
+    with pytest.raises(ValueError):
+        runner.main(["batch", "list_quotations", "--data", sf_small,
+                     "--output", os.path.join(sf_small, "listing")])
+
+
+def test_inserts_append_to_a_copy_of_the_table(spark, sf_small, scratch):
+    data = f"{scratch}/tables"
+    os.makedirs(data)
+    for t in ("quotations", "quotation_requests"):
+        spark.read.parquet(os.path.join(sf_small, f"{t}.parquet")).write.parquet(f"{data}/{t}.parquet")
+    before = spark.read.parquet(f"{data}/quotations.parquet").count()
+    assert runner.main(["append_quotations", "--data", data,
+                        "--output", f"{data}/quotations.parquet"]) == 0
+    after = spark.read.parquet(f"{data}/quotations.parquet")
+    from eventlens.plans import quotations
+    assert after.count() == before + quotations.insert_quotations(spark, sf_small).count()
+    assert after.select("id").distinct().count() == after.count()
