@@ -8,9 +8,14 @@ from pyspark.sql import types as T
 
 
 def order_by_time(df: DataFrame, time_col: str) -> DataFrame:
-    """Ascending time, nulls first; ties in any order.  A global sort:
-    Spark range-partitions on sampled bounds, then sorts each range."""
-    return df.orderBy(F.asc_nulls_first(time_col))
+    """Ascending time, nulls first; ties in any order.
+
+    A global sort: Spark range-partitions on sampled bounds, then sorts each
+    range.  A hash of the whole row is the second sort key, so rows sharing
+    one time value (a burst stamped with the same instant) are spread over
+    several ranges instead of landing in one task."""
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.orderBy(F.asc_nulls_first(time_col), spread)
 
 
 def dedupe_exact(df: DataFrame, keys: list[str], float_cols: list[str] = ()) -> DataFrame:
