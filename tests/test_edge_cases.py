@@ -111,7 +111,7 @@ def _pair_model(events):
     return sorted(pairs)
 
 
-def _pair_rows(spark, seqs):
+def _pair_rows(spark, seqs, chunk_seconds=60):
     rides, fares = [], []
     for key, seq in enumerate(seqs):
         for i, (side, name) in enumerate(seq):
@@ -122,7 +122,7 @@ def _pair_rows(spark, seqs):
                                   elat=40.7 + tag / 1000))
             else:
                 fares.append(fare(key, at(0), arrival, tip=tag))
-    got = pair_once(rides_df(spark, rides), fares_df(spark, fares)).collect()
+    got = pair_once(rides_df(spark, rides), fares_df(spark, fares), chunk_seconds).collect()
     out = {}
     for r in got:
         out.setdefault(r.ride_id, []).append(
@@ -136,7 +136,10 @@ def test_pair_once_named_sequences(spark):
     assert got == {0: [("R2", "F1")], 1: [("R1", "F1"), ("R2", "F2")]}
 
 
-def test_pair_once_matches_slot_model_on_random_sequences(spark):
+@pytest.mark.parametrize("chunk_seconds", [5, 25, 60, 3600])
+def test_pair_once_matches_slot_model_on_random_sequences(spark, chunk_seconds):
+    """Chunks of 5 s put every row in its own chunk; 3600 s keeps each
+    sequence in one chunk."""
     rng = random.Random(5)
     seqs = []
     for _ in range(60):
@@ -150,7 +153,7 @@ def test_pair_once_matches_slot_model_on_random_sequences(spark):
                 nf += 1
                 seq.append(("F", f"F{nf}"))
         seqs.append(seq)
-    got = _pair_rows(spark, seqs)
+    got = _pair_rows(spark, seqs, chunk_seconds)
     for key, seq in enumerate(seqs):
         assert got.get(key, []) == _pair_model(seq), seq
 
