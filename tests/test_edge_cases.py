@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.codecs import read_billing, read_telemetry
 from eventlens.functions.formats import shortest_float_text
-from eventlens.functions.geo import DEFAULT_GRID, cell_id, cell_x, cell_y, ride_in_city
+from eventlens.functions.geo import cell_id, cell_x, cell_y, ride_in_city
 from eventlens.functions.text import decode_utf8, tokens
 from eventlens.operators.lateness import late_rows
 from eventlens.operators.matching import (interval_match_status, pair_once, rides_without_fare,
