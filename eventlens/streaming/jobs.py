@@ -366,3 +366,26 @@ def start_approx_distinct_clients(spark, topic_path, output_path, checkpoint, *,
                .select(F.unix_millis(F.col("window.end")).alias("window_end"), "requests",
                        "distinct_clients"))
     return to_table(counted, output_path, checkpoint, once=once, name="approx_distinct_clients")
+
+
+def start_long_rides_with_timers(spark, input_path, output_path, checkpoint, *, once=False,
+                                 files_per_batch=1, wait_s=7200, disorder=RIDE_DISORDER,
+                                 grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
+    """Long-ride alerts from per-ride state and event-time timers, as the
+    rows arrive: a late END still cancels an alert if it arrives before the
+    watermark passes the START's timer.  The live form of
+    ``long_rides_arrival_order``."""
+    from pyspark.sql.streaming.state import GroupStateTimeout as Timeout
+
+    from eventlens.streaming import ride_timers
+    rides = ride_plans.cleanse(_rides(spark, input_path, files_per_batch), grid)
+    timed = (rides.withColumn("event_time", F.when(F.col("is_start"), F.col("start_time"))
+                              .otherwise(F.col("end_time")))
+             .withWatermark("event_time", disorder)
+             .withColumn("event_ms", F.unix_millis("event_time"))
+             .withColumn("wait_ms", F.lit(wait_s * 1000).cast("bigint")))
+    ship_by_value(ride_timers.__name__)
+    alerts = timed.groupBy("ride_id").applyInPandasWithState(
+        ride_timers.long_ride_timers, ride_timers.ALERT_SCHEMA, ride_timers.STATE_SCHEMA,
+        "append", Timeout.EventTimeTimeout)
+    return to_table(alerts, output_path, checkpoint, once=once, name="long_rides_with_timers")

@@ -39,6 +39,7 @@ STREAMS = {
     "popular_places": (jobs.start_popular_places, ["input", "output", "checkpoint"]),
     "popular_places_from_topic": (jobs.start_popular_places_from_topic, ["input", "output", "checkpoint"]),
     "long_rides": (jobs.start_long_rides, ["input", "output", "checkpoint"]),
+    "long_rides_with_timers": (jobs.start_long_rides_with_timers, ["input", "output", "checkpoint"]),
     "hourly_top_driver": (jobs.start_hourly_top_driver, ["input", "output", "checkpoint"]),
     "enriched_rides": (jobs.start_enriched_rides, ["input", "fares", "output", "checkpoint"]),
     "fare_reconciliation": (jobs.start_fare_reconciliation,

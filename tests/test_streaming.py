@@ -222,3 +222,34 @@ def test_more_windowed_streams_match_batch(spark, sf_small, scratch):
             run(start(spark, src, out, f"{scratch}/chk{i}", once=True))
         got = spark.read.parquet(out).select(*batch.columns).where(F.col(tcol) < far_ms - 10 ** 8)
         assert spark_rows(got) == spark_rows(batch), start.__name__
+
+
+def test_long_ride_timers_alert_once_and_honour_ends(spark, scratch):
+    src, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
+    two_h = 7200
+    land(spark, [ride(1, True, at(0), at(two_h), at(1)),
+                 ride(2, True, at(0), at(two_h + 1), at(2)),
+                 ride(3, True, at(0), at(50), at(3)),            # never ends
+                 ride(3, True, at(0), at(50), at(4))], RIDE_EVENTS, src)
+    # Ride 1 ends in time; ride 5 starts late enough to move the watermark
+    # past the two-hour timers of the first STARTs.
+    land(spark, [ride(1, False, at(0), at(two_h), at(two_h + 5)),
+                 ride(5, True, at(two_h + 200), at(two_h + 300), at(two_h + 201))], RIDE_EVENTS, src)
+    land(spark, [ride(6, True, at(two_h + 210), at(two_h + 300), at(two_h + 211))], RIDE_EVENTS, src)
+    # Ride 2's END arrives only after its alert has fired.
+    land(spark, [ride(2, False, at(0), at(two_h + 1), at(two_h + 400))], RIDE_EVENTS, src)
+    land(spark, [ride(9, True, FAR, at(60, FAR), FAR)], RIDE_EVENTS, src)
+    for _ in range(2):
+        run(jobs.start_long_rides_with_timers(spark, src, out, chk, once=True))
+    got = [r.ride_id for r in rows_of(spark, out)]
+    assert sorted(got) == [2, 3, 5, 6]
+
+
+def test_long_ride_timers_cancel_on_an_end_that_beats_the_watermark(spark, scratch):
+    src, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
+    land(spark, [ride(2, True, at(0), at(7201), at(2))], RIDE_EVENTS, src)
+    land(spark, [ride(2, False, at(0), at(7201), at(7300))], RIDE_EVENTS, src)
+    land(spark, [ride(9, True, FAR, at(60, FAR), FAR)], RIDE_EVENTS, src)
+    for _ in range(2):
+        run(jobs.start_long_rides_with_timers(spark, src, out, chk, once=True))
+    assert [r.ride_id for r in rows_of(spark, out)] == []
