@@ -14,10 +14,18 @@ from eventlens.sources.topics import read_topic, to_topic_records, write_topic
 from tests.compare import spark_rows
 
 
-def test_ride_feed_folder_round_trip_equals_input(spark, sf_mid, scratch):
-    back = rides.ride_feed_roundtrip(spark, sf_mid, out_dir=f"{scratch}/feed")
-    assert spark_rows(back) == spark_rows(read_table(spark, sf_mid, "ride_events"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ride_feed_folder_round_trip_equals_input(spark, data_root, folder, scratch):
+    d = os.path.join(data_root, folder)
+    back = rides.ride_feed_roundtrip(spark, d, out_dir=f"{scratch}/feed")
     assert os.listdir(f"{scratch}/feed")
+    raw = read_table(spark, d, "ride_events")
+
+    def exact(df):
+        # repr of each value: floats arrive as the exact double of their
+        # 32-bit value, so equal text means equal bits (NaN and -0.0 too)
+        return sorted(repr(tuple(r)) for r in df.collect())
+    assert exact(back) == exact(raw)
 
 
 def test_topic_payloads_decode_to_cleansed_rides(spark, sf_mid, scratch):
