@@ -28,12 +28,15 @@ def test_ride_feed_folder_round_trip_equals_input(spark, data_root, folder, scra
     assert exact(back) == exact(raw)
 
 
-def test_topic_payloads_decode_to_cleansed_rides(spark, sf_mid, scratch):
-    payloads = rides.ride_cleansing_to_topic(spark, sf_mid)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_topic_payloads_decode_to_cleansed_rides(spark, data_root, folder, scratch):
+    d = os.path.join(data_root, folder)
+    payloads = rides.ride_cleansing_to_topic(spark, d)
     write_topic(to_topic_records(payloads, "payload"), f"{scratch}/topic")
     decoded = rides.decode_payloads(read_topic(spark, f"{scratch}/topic")
                                     .select(F.col("value").cast("string").alias("p")), "p")
-    assert spark_rows(decoded) == spark_rows(rides.ride_cleansing(spark, sf_mid))
+    assert sorted(repr(tuple(r)) for r in decoded.collect()) == \
+        sorted(repr(tuple(r)) for r in rides.ride_cleansing(spark, d).collect())
 
 
 def test_snapshot_refuses_to_overwrite_its_input(spark, scratch):
