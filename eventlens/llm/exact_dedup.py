@@ -21,6 +21,9 @@ from eventlens.llm.common import BLANKS, new_folder, remove_folder, settle
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A run that stops when it has caught up need not keep its stores open; each
+    # open one holds several megabytes of local disk.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
