@@ -190,13 +190,12 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
     # At most FREQUENT_WORDS short words; all others are looked up by a join.
     frequent = (counts.where(F.octet_length("word") <= _LONGEST_FREQUENT)
                 .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS))
-    lookup = {bytes(r["word"]): r["n"] for r in frequent.collect()}
-    shared = spark.sparkContext.broadcast((grams, lookup))
+    shared = spark.sparkContext.broadcast((grams, frequent.toArrow()))
     unseen = math.log10(tokens + distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, lookup = shared.value
-        logs = {word: math.log10(n + 1) for word, n in lookup.items()}
+        logs = {word: math.log10(n + 1) for word, n in zip(*(c.to_pylist() for c in lookup.columns))}
         middle = np.r_[0.0, 1.5 * 2.0 ** np.arange(64) - 0.5]      # mean count at each level
         for batch in small_batches(batches):
             words, starts, rare = [], [], []
