@@ -10,7 +10,8 @@ levels so that no task sees more than a slice of the table:
    and over earlier seconds of the same hour (a window partitioned by hour,
    at most 3600 rows each);
 3. inside one arrival second, the running maximum over strictly earlier
-   arrivals -- a window partitioned by second.
+   arrival times -- a window over one row per distinct time, so any number of
+   rows may share one.
 
 The result is the largest of these.  The per-second table grows with the
 time span covered, not with the number of rows.
@@ -60,11 +61,13 @@ def with_running_maxima(df: DataFrame, arrival_col: str, events: dict,
     before = buckets_before.join(groups_before, "_group", "left").select(
         "_bucket", *[F.greatest(f"_sbefore_{n}", f"_gbefore_{n}").alias(f"_before_{n}")
                      for n in names])
-    earlier_rows = (Window.partitionBy("_bucket").orderBy("_arr_us")
-                    .rangeBetween(Window.unboundedPreceding, -1))
-    for n in names:
-        rows = rows.withColumn(f"_inside_{n}", F.max(f"_ev_{n}").over(earlier_rows))
-    joined = rows.join(before, "_bucket", "left")
+    earlier_times = (Window.partitionBy("_bucket").orderBy("_arr_us")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    per_time = (rows.groupBy("_bucket", "_arr_us").agg(*[F.max(f"_ev_{n}").alias(f"_tmax_{n}") for n in names])
+                .select("_bucket", "_arr_us", *[F.max(f"_tmax_{n}").over(earlier_times).alias(f"_inside_{n}")
+                                                for n in names]))
+    seen = per_time.join(before, "_bucket", "left").drop("_bucket")
+    joined = rows.join(seen, "_arr_us", "left")
     for n in names:
         joined = joined.withColumn(n, F.greatest(f"_before_{n}", f"_inside_{n}"))
     drop = ["_bucket", "_arr_us"] + [f"_{k}_{n}" for n in names for k in ("ev", "before", "inside")]

@@ -49,13 +49,27 @@ def valid_requests(requests: DataFrame, method: str) -> DataFrame:
     return with_validation(requests.where(F.col("method") == method)).where(F.col("valid"))
 
 
+LARGEST_ID = 2**63 - 1
+ID_RANGE_BITS = 40
+
+
 def next_id_offset(table: DataFrame, requests: DataFrame) -> tuple[int, int]:
     """``(base, first_seq)`` so that ``base + request_seq - first_seq + 1``
     is a fresh positive id for every request: above every id in the table
-    and every id any request names.  One aggregate row reaches the driver."""
+    and every id any request names, or, where those leave no room below the
+    largest 64-bit number, in a free range.  Single rows reach the driver."""
     top_table = table.agg(F.max("id").alias("m")).first()["m"]
-    stats = requests.agg(F.max("id").alias("m"), F.min("request_seq").alias("s")).first()
+    stats = requests.agg(F.max("id").alias("m"), F.min("request_seq").alias("s"),
+                         F.max("request_seq").alias("e")).first()
     base = max(top_table or 0, stats["m"] or 0, 0)
+    if stats["s"] is not None and base > LARGEST_ID - (stats["e"] - stats["s"] + 1):
+        ranges = (table.select("id").union(requests.select("id")).where("id > 0")
+                  .select(F.shiftright("id", ID_RANGE_BITS).alias("r")).distinct())
+        free = (ranges.select((F.col("r") + 1).alias("r")).join(ranges, "r", "left_anti")
+                .agg(F.min("r")).first()[0])
+        base = free << ID_RANGE_BITS
+        if free > LARGEST_ID >> ID_RANGE_BITS or stats["e"] - stats["s"] >= (1 << ID_RANGE_BITS) - 1:
+            raise ValueError("no free range of ids for this batch of requests")
     return base, stats["s"] if stats["s"] is not None else 0
 
 

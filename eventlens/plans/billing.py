@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.codecs import billing_json, read_billing
-from eventlens.functions.timefn import window_end_millis
 from eventlens.operators.ordering import dedupe_exact, order_by_time
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table
@@ -24,13 +23,13 @@ def valid_billing(feed: DataFrame) -> DataFrame:
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return valid_billing(read_table(spark, data_dir, "billing_feed", spread=True))
+    return valid_billing(read_table(spark, data_dir, "billing_feed"))
 
 
 def ingest_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feed records, typed; bad ones keep null fields and an error."""
     ensure_utc(spark)
-    return typed_billing(read_table(spark, data_dir, "billing_feed", spread=True))
+    return typed_billing(read_table(spark, data_dir, "billing_feed"))
 
 
 def export_billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +49,19 @@ def order_billing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_by_time(_valid(spark, data_dir).select("event_time", "fraud"), "event_time")
 
 
-def billing_fraud_rate(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
+def hour_end_millis(event_time: Column, size_ms: int) -> Column:
+    """End of the window an epoch-millisecond time falls in, for any 64-bit time."""
+    return F.try_add(event_time - F.pmod(event_time, F.lit(size_ms)), F.lit(size_ms))
+
+
+def billing_fraud_rate(spark: SparkSession, data_dir: str, size_ms: int = 3_600_000) -> DataFrame:
     """Events, fraud-flagged events and their share per hour of event time
     (epoch milliseconds)."""
-    events = _valid(spark, data_dir).withColumn("_t", F.timestamp_millis("event_time"))
-    counted = (events.groupBy(F.window("_t", size))
+    events = _valid(spark, data_dir).withColumn("window_end", hour_end_millis(F.col("event_time"), size_ms))
+    counted = (events.groupBy("window_end")
                .agg(F.count(F.lit(1)).alias("events"),
                     F.count(F.when(F.col("fraud") == 1, 1)).alias("fraud_events")))
-    return counted.select(window_end_millis().alias("window_end"), "events", "fraud_events",
+    return counted.select("window_end", "events", "fraud_events",
                           (F.col("fraud_events") / F.col("events")).cast("double").alias("fraud_share"))
 
 

@@ -60,10 +60,11 @@ QUOTATION_REQUESTS = T.StructType([
 # or strings, so they are read as text.
 TELEMETRY_FRAME = T.StructType([
     T.StructField("datetime", T.StringType()),
-    T.StructField("measurements", T.ArrayType(T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]))),
+    T.StructField("measurements", T.ArrayType(T.StringType())),     # each element's JSON text
+])
+MEASUREMENT = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("value", T.StringType()),
 ])
 
 # The JSON a billing event carries; members may be JSON strings or numbers.

@@ -18,33 +18,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               schema: T.StructType | None = None, spread: bool = False) -> DataFrame:
-    """Batch read of one table with its declared schema.
-
-    ``spread=True`` is for jobs whose per-row work (JSON parsing, text
-    decoding) outweighs the scan: see :func:`spread_small_scan`.
-    """
+               schema: T.StructType | None = None) -> DataFrame:
+    """Batch read of one table with its declared schema."""
     schema = schema or TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return spread_small_scan(df) if spread else df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it arrives in fewer
-    splits than there are cores (one unsplittable file, say), so CPU-heavy
-    decoding is not serialised in one task.  A scan that already has enough
-    splits -- any large table -- is returned unchanged, with no shuffle."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream the files of a table folder in the order they landed.
 
     The file source lists files by modification time, so a folder that

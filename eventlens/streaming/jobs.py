@@ -28,7 +28,6 @@ from eventlens.plans import telemetry as telemetry_plans
 from eventlens.schemas import RIDE_EVENTS, RIDE_FARES, TOPIC_RECORDS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table_stream
-from eventlens.operators.arrival_order import ship_by_value
 from eventlens.streaming import pairing
 from eventlens.streaming.sinks import to_table, to_tables, to_topic
 
@@ -50,7 +49,7 @@ def _records(spark: SparkSession, path: str, files: int) -> DataFrame:
 # --- rides -------------------------------------------------------------------
 
 def start_ride_cleansing(spark, input_path, output_path, checkpoint, *, once=False,
-                         files_per_batch=1, grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
+                         files_per_batch=1000, grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
     """Cleansed ride events, appended to a table."""
     rides = _rides(spark, input_path, files_per_batch)
     return to_table(ride_plans.cleanse(rides, grid), output_path, checkpoint, once=once,
@@ -58,7 +57,7 @@ def start_ride_cleansing(spark, input_path, output_path, checkpoint, *, once=Fal
 
 
 def start_ride_cleansing_to_topic(spark, input_path, topic_path, checkpoint, *, once=False,
-                                  files_per_batch=1, grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
+                                  files_per_batch=1000, grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
     """Cleansed ride events published as feed-text topic records."""
     rides = _rides(spark, input_path, files_per_batch)
     payloads = ride_plans.ride_payloads(ride_plans.cleanse(rides, grid))
@@ -73,7 +72,7 @@ def _popular_from_events(events: DataFrame, min_count: int, size: str, slide: st
 
 
 def start_popular_places(spark, input_path, output_path, checkpoint, *, once=False,
-                         files_per_batch=1, min_count=20, size="15 minutes", slide="5 minutes",
+                         files_per_batch=1000, min_count=20, size="15 minutes", slide="5 minutes",
                          disorder=RIDE_DISORDER, grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
     """Popular places; each window is written once the watermark passes it."""
     rides = ride_plans.cleanse(_rides(spark, input_path, files_per_batch), grid)
@@ -82,7 +81,7 @@ def start_popular_places(spark, input_path, output_path, checkpoint, *, once=Fal
 
 
 def start_popular_places_from_topic(spark, topic_path, output_path, checkpoint, *, once=False,
-                                    files_per_batch=1, min_count=20, size="15 minutes",
+                                    files_per_batch=1000, min_count=20, size="15 minutes",
                                     slide="5 minutes", disorder=RIDE_DISORDER,
                                     grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
     """Popular places from the cleansed-ride topic; a job separate from the
@@ -94,31 +93,32 @@ def start_popular_places_from_topic(spark, topic_path, output_path, checkpoint,
 
 
 def start_long_rides(spark, input_path, output_path, checkpoint, *, once=False,
-                     files_per_batch=1, wait="2 hours", disorder=RIDE_DISORDER,
+                     files_per_batch=1000, wait="2 hours", disorder=RIDE_DISORDER,
                      grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
     """START events with no END within ``wait``, emitted once the watermark
     passes start + wait.  A stream-stream left outer join keeps each START
-    until then; repeated STARTs are dropped within the watermark."""
+    until then.  The rides already alerted on stay in the state, so a START that
+    is sent again, however late, gives no second alert."""
     rides = ride_plans.cleanse(_rides(spark, input_path, files_per_batch), grid)
     cols = ["ride_id", "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat",
             "taxi_id", "driver_id", "passenger_cnt"]
     starts = (rides.where(F.col("is_start")).select(*cols)
-              .withWatermark("start_time", disorder)
-              .dropDuplicatesWithinWatermark(["ride_id"]))
+              .withWatermark("start_time", disorder))
     ends = (rides.where(~F.col("is_start"))
             .select(F.col("ride_id").alias("e_ride_id"), F.col("end_time").alias("e_end_time"))
             .withWatermark("e_end_time", disorder))
     cond = (F.col("ride_id") == F.col("e_ride_id")) & \
         (F.col("e_end_time") >= F.col("start_time")) & \
         (F.col("e_end_time") <= F.col("start_time") + F.expr(f"INTERVAL {wait}"))
-    alerts = starts.join(ends, cond, "leftOuter").where(F.col("e_ride_id").isNull()).select(*cols)
+    alerts = (starts.join(ends, cond, "leftOuter").where(F.col("e_ride_id").isNull()).select(*cols)
+              .dropDuplicates(["ride_id"]))
     return to_table(alerts, output_path, checkpoint, once=once, name="long_rides")
 
 
 # --- fares -------------------------------------------------------------------
 
 def start_hourly_top_driver(spark, input_path, output_path, checkpoint, *, once=False,
-                            files_per_batch=1, disorder=RIDE_DISORDER) -> StreamingQuery:
+                            files_per_batch=1000, disorder=RIDE_DISORDER) -> StreamingQuery:
     """Per hour, the driver with the highest mean tip: two chained windowed
     aggregations, each emitting once the watermark closes the hour."""
     ensure_utc(spark)
@@ -136,33 +136,41 @@ def start_hourly_top_driver(spark, input_path, output_path, checkpoint, *, once=
 
 
 def start_enriched_rides(spark, rides_path, fares_path, output_path, checkpoint, *, once=False,
-                         files_per_batch=1) -> StreamingQuery:
+                         files_per_batch=1000) -> StreamingQuery:
     """Rides paired with fares as both feeds arrive, one waiting row per
     ride id in the state store; a paired row is freed at once."""
     ensure_utc(spark)
     ends = read_table_stream(spark, rides_path, RIDE_EVENTS, files_per_batch).where(~F.col("is_start"))
     fares = read_table_stream(spark, fares_path, RIDE_FARES, files_per_batch)
-    ride_part, fare_part = pairing.RIDE_PART, pairing.FARE_PART
-    null = {c: F.lit(None) for c in ride_part + fare_part}
+    ride = {"start_time": "timestamp", "end_time": "timestamp", "start_lon": "float", "start_lat": "float",
+            "end_lon": "float", "end_lat": "float", "taxi_id": "long", "driver_id": "long"}
+    fare = {"fare_time": "timestamp", "payment_type": "string", "tip": "float", "tolls": "float",
+            "total_fare": "float"}
+
+    def as_text(kinds):
+        """One JSON object; times as microseconds, which its writer would cut."""
+        return F.to_json(F.struct(*[(F.unix_micros(c) if kind == "timestamp" else F.col(c)).alias(c)
+                                    for c, kind in kinds.items()]))
+
+    def as_columns(column, kinds):
+        schema = ", ".join(f"{c} {'long' if kind == 'timestamp' else kind}" for c, kind in kinds.items())
+        row = F.from_json(column, schema)
+        return [(F.timestamp_micros(row[c]) if kind == "timestamp" else row[c]).alias(c) for c, kind in kinds.items()]
+
     r = ends.select("ride_id", "arrival_time", F.lit(0).alias("side"), F.col("end_time").alias("t"),
-                    *[F.col(c) for c in ride_part],
-                    *[null[c].cast(dt).alias(c) for c, dt in
-                      zip(fare_part, ["timestamp", "string", "float", "float", "float"])])
-    f = fares.select("ride_id", "arrival_time", F.lit(1).alias("side"), F.col("event_time").alias("t"),
-                     *[null[c].cast(dt).alias(c) for c, dt in
-                       zip(ride_part, ["timestamp", "timestamp", "float", "float", "float", "float",
-                                       "bigint", "bigint"])],
-                     F.col("event_time").alias("fare_time"), "payment_type", "tip", "tolls",
-                     "total_fare")
-    ship_by_value(pairing.__name__)
-    pairs = r.unionByName(f).groupBy("ride_id").applyInPandasWithState(
-        pairing.pair_slot, pairing.PAIR_OUT, pairing.PAIR_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+                    as_text(ride).alias("row"))
+    f = (fares.withColumnRenamed("event_time", "fare_time")
+         .select("ride_id", "arrival_time", F.lit(1).alias("side"), F.col("fare_time").alias("t"),
+                 as_text(fare).alias("row")))
+    pairing.ship_to_workers()
+    pairs = (r.unionByName(f).groupBy("ride_id").applyInPandasWithState(
+        pairing.pair_slot, pairing.PAIR, pairing.SLOT, "append", GroupStateTimeout.NoTimeout)
+        .select("ride_id", *as_columns("ride", ride), *as_columns("fare", fare)))
     return to_table(pairs, output_path, checkpoint, once=once, name="enriched_rides")
 
 
 def start_fare_reconciliation(spark, rides_path, fares_path, rides_out, fares_out, checkpoint, *,
-                              once=False, files_per_batch=1, deadline="6 hours",
+                              once=False, files_per_batch=1000, deadline="6 hours",
                               disorder=RIDE_DISORDER, skip_modulus=1000) -> StreamingQuery:
     """Unmatched rides and unmatched fares, each to its own table.
 
@@ -204,7 +212,7 @@ def start_fare_reconciliation(spark, rides_path, fares_path, rides_out, fares_ou
 # --- telemetry ---------------------------------------------------------------
 
 def start_ingest_telemetry(spark, topic_path, readings_out, quarantine_out, checkpoint, *,
-                           once=False, files_per_batch=1) -> StreamingQuery:
+                           once=False, files_per_batch=1000) -> StreamingQuery:
     """Typed readings to one table, quarantined frames (with reason) to
     another, from one pass over the topic."""
     frames = telemetry_plans.decode_frames(_records(spark, topic_path, files_per_batch))
@@ -217,7 +225,7 @@ def start_ingest_telemetry(spark, topic_path, readings_out, quarantine_out, chec
 
 
 def start_sensor_alerts(spark, topic_path, alerts_topic, checkpoint, *, once=False,
-                        files_per_batch=1, threshold=telemetry_plans.ALERT_MEAN,
+                        files_per_batch=1000, threshold=telemetry_plans.ALERT_MEAN,
                         size="5 seconds", disorder=SENSOR_DISORDER) -> StreamingQuery:
     """5-second window means at or above ``threshold``, published as CSV
     lines to an output topic once each window closes."""
@@ -228,7 +236,7 @@ def start_sensor_alerts(spark, topic_path, alerts_topic, checkpoint, *, once=Fal
 
 
 def start_dedupe_sensor_readings(spark, topic_path, output_path, checkpoint, *, once=False,
-                                 files_per_batch=1, disorder=SENSOR_DISORDER) -> StreamingQuery:
+                                 files_per_batch=1000, disorder=SENSOR_DISORDER) -> StreamingQuery:
     """Distinct readings; a reading's dedupe state is dropped once the
     watermark passes its event time."""
     readings = telemetry_plans.readings_of(_records(spark, topic_path, files_per_batch))
@@ -250,14 +258,14 @@ def _windowed(records: DataFrame, key: str, size: str, disorder: str) -> DataFra
 
 
 def start_decode_search_lines(spark, topic_path, output_path, checkpoint, *, once=False,
-                              files_per_batch=1) -> StreamingQuery:
+                              files_per_batch=1000) -> StreamingQuery:
     """Search records as UTF-8 lines, appended to a table."""
     lines = search_plans.decoded_lines(_records(spark, topic_path, files_per_batch))
     return to_table(lines, output_path, checkpoint, once=once, name="decode_search_lines")
 
 
 def start_trending_searches(spark, topic_path, output_topic, checkpoint, *, once=False,
-                            files_per_batch=1, size="10 seconds",
+                            files_per_batch=1000, size="10 seconds",
                             disorder=ARRIVAL_DISORDER) -> StreamingQuery:
     """Search-term counts per 10-second window published as JSON lines."""
     counted = _windowed(_records(spark, topic_path, files_per_batch), "word", size, disorder)
@@ -267,7 +275,7 @@ def start_trending_searches(spark, topic_path, output_topic, checkpoint, *, once
 
 
 def start_request_rates(spark, topic_path, output_topic, checkpoint, *, once=False,
-                        files_per_batch=1, size="10 seconds",
+                        files_per_batch=1000, size="10 seconds",
                         disorder=ARRIVAL_DISORDER) -> StreamingQuery:
     """Requests per client and 10-second window published as JSON lines."""
     counted = _windowed(_records(spark, topic_path, files_per_batch), "ip", size, disorder)
@@ -276,7 +284,7 @@ def start_request_rates(spark, topic_path, output_topic, checkpoint, *, once=Fal
 
 
 def start_request_flood_alerts(spark, topic_path, output_path, checkpoint, *, once=False,
-                               files_per_batch=1, min_requests=50, size="10 seconds",
+                               files_per_batch=1000, min_requests=50, size="10 seconds",
                                disorder=ARRIVAL_DISORDER) -> StreamingQuery:
     """Clients with at least ``min_requests`` in a window, once it closes."""
     counted = _windowed(_records(spark, topic_path, files_per_batch), "ip", size, disorder)
@@ -287,7 +295,7 @@ def start_request_flood_alerts(spark, topic_path, output_path, checkpoint, *, on
 # --- billing -----------------------------------------------------------------
 
 def start_ingest_billing(spark, topic_path, events_out, quarantine_out, checkpoint, *,
-                         once=False, files_per_batch=1) -> StreamingQuery:
+                         once=False, files_per_batch=1000) -> StreamingQuery:
     """Typed billing events to one table, records with an error to a
     quarantine table."""
     typed = billing_plans.typed_billing(_records(spark, topic_path, files_per_batch))
@@ -297,7 +305,7 @@ def start_ingest_billing(spark, topic_path, events_out, quarantine_out, checkpoi
 
 
 def start_export_billing(spark, topic_path, output_topic, checkpoint, *, once=False,
-                         files_per_batch=1) -> StreamingQuery:
+                         files_per_batch=1000) -> StreamingQuery:
     """Valid billing events re-published with numeric JSON members."""
     valid = billing_plans.valid_billing(_records(spark, topic_path, files_per_batch))
     payloads = valid.select(billing_json(F.col("event_time"), F.col("fraud")).alias("payload"))
@@ -305,21 +313,18 @@ def start_export_billing(spark, topic_path, output_topic, checkpoint, *, once=Fa
 
 
 def start_dedupe_billing_events(spark, topic_path, output_path, checkpoint, *, once=False,
-                                files_per_batch=1, disorder="0 seconds") -> StreamingQuery:
-    """Distinct (event_time, fraud) events; state for an event is dropped
-    once the watermark passes its time."""
+                                files_per_batch=1000) -> StreamingQuery:
+    """Distinct (event_time, fraud) events.  Event times are whatever the sender
+    wrote, so they cannot expire the state: each distinct event stays in it."""
     valid = billing_plans.valid_billing(_records(spark, topic_path, files_per_batch))
-    timed = valid.select("event_time", "fraud", F.timestamp_millis("event_time").alias("_t"))
-    distinct = (timed.withWatermark("_t", disorder)
-                .dropDuplicates(["_t", "event_time", "fraud"]).drop("_t"))
+    distinct = valid.select("event_time", "fraud").dropDuplicates(["event_time", "fraud"])
     return to_table(distinct, output_path, checkpoint, once=once, name="dedupe_billing_events")
 
 
-
 # --- more windowed aggregates ------------------------------------------------
 
 def start_cell_window_counts(spark, input_path, output_path, checkpoint, *, once=False,
-                             files_per_batch=1, size="15 minutes", slide="5 minutes",
+                             files_per_batch=1000, size="15 minutes", slide="5 minutes",
                              disorder=RIDE_DISORDER, grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
     """Departures and arrivals per cell and sliding window, no threshold."""
     rides = ride_plans.cleanse(_rides(spark, input_path, files_per_batch), grid)
@@ -330,7 +335,7 @@ def start_cell_window_counts(spark, input_path, output_path, checkpoint, *, once
 
 
 def start_sensor_window_means(spark, topic_path, output_path, checkpoint, *, once=False,
-                              files_per_batch=1, size="5 seconds",
+                              files_per_batch=1000, size="5 seconds",
                               disorder=SENSOR_DISORDER) -> StreamingQuery:
     """Mean reading and count per sensor and window, once each closes."""
     readings = telemetry_plans.readings_of(_records(spark, topic_path, files_per_batch))
@@ -339,22 +344,29 @@ def start_sensor_window_means(spark, topic_path, output_path, checkpoint, *, onc
 
 
 def start_billing_fraud_rate(spark, topic_path, output_path, checkpoint, *, once=False,
-                             files_per_batch=1, size="1 hour",
-                             disorder="0 seconds") -> StreamingQuery:
-    """Events, fraud events and their share per hour of event time."""
+                             files_per_batch=1000, size="1 hour",
+                             disorder="0 seconds") -> list[StreamingQuery]:
+    """Events, fraud events and their share per hour of event time.
+
+    Events more than a day ahead of their arrival, or before 1970, would close
+    every later hour; a second query writes them to ``<output>_implausible``."""
     valid = billing_plans.valid_billing(_records(spark, topic_path, files_per_batch))
-    timed = valid.withColumn("_t", F.timestamp_millis("event_time")).withWatermark("_t", disorder)
+    plausible = F.col("event_time").between(0, F.unix_millis("arrival_time") + 86_400_000)
+    timed = (valid.where(plausible).withColumn("_t", F.timestamp_millis("event_time"))
+             .withWatermark("_t", disorder))
     counted = (timed.groupBy(F.window("_t", size))
                .agg(F.count(F.lit(1)).alias("events"),
                     F.count(F.when(F.col("fraud") == 1, 1)).alias("fraud_events"))
                .select(F.unix_millis(F.col("window.end")).alias("window_end"), "events",
                        "fraud_events",
                        (F.col("fraud_events") / F.col("events")).cast("double").alias("fraud_share")))
-    return to_table(counted, output_path, checkpoint, once=once, name="billing_fraud_rate")
+    return [to_table(counted, output_path, checkpoint, once=once, name="billing_fraud_rate"),
+            to_table(valid.where(~plausible), f"{output_path}_implausible", f"{checkpoint}_implausible",
+                     once=once, name="billing_fraud_rate_implausible")]
 
 
 def start_approx_distinct_clients(spark, topic_path, output_path, checkpoint, *, once=False,
-                                  files_per_batch=1, size="1 minute", lg_config_k=14,
+                                  files_per_batch=1000, size="1 minute", lg_config_k=14,
                                   disorder=ARRIVAL_DISORDER) -> StreamingQuery:
     """Requests and an HLL estimate of distinct clients per minute; the
     sketch is the window's state."""
@@ -366,26 +378,3 @@ def start_approx_distinct_clients(spark, topic_path, output_path, checkpoint, *,
                .select(F.unix_millis(F.col("window.end")).alias("window_end"), "requests",
                        "distinct_clients"))
     return to_table(counted, output_path, checkpoint, once=once, name="approx_distinct_clients")
-
-
-def start_long_rides_with_timers(spark, input_path, output_path, checkpoint, *, once=False,
-                                 files_per_batch=1, wait_s=7200, disorder=RIDE_DISORDER,
-                                 grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
-    """Long-ride alerts from per-ride state and event-time timers, as the
-    rows arrive: a late END still cancels an alert if it arrives before the
-    watermark passes the START's timer.  The live form of
-    ``long_rides_arrival_order``."""
-    from pyspark.sql.streaming.state import GroupStateTimeout as Timeout
-
-    from eventlens.streaming import ride_timers
-    rides = ride_plans.cleanse(_rides(spark, input_path, files_per_batch), grid)
-    timed = (rides.withColumn("event_time", F.when(F.col("is_start"), F.col("start_time"))
-                              .otherwise(F.col("end_time")))
-             .withWatermark("event_time", disorder)
-             .withColumn("event_ms", F.unix_millis("event_time"))
-             .withColumn("wait_ms", F.lit(wait_s * 1000).cast("bigint")))
-    ship_by_value(ride_timers.__name__)
-    alerts = timed.groupBy("ride_id").applyInPandasWithState(
-        ride_timers.long_ride_timers, ride_timers.ALERT_SCHEMA, ride_timers.STATE_SCHEMA,
-        "append", Timeout.EventTimeTimeout)
-    return to_table(alerts, output_path, checkpoint, once=once, name="long_rides_with_timers")

@@ -1,53 +1,40 @@
 """The pairing slot of the streaming ``enriched_rides`` job: one waiting row
-per ride id, kept in the state store between micro-batches."""
-
-from pyspark.sql import types as T
-
-PAIR_STATE = T.StructType([T.StructField("side", T.IntegerType()),
-                            T.StructField("row", T.StringType())])
-PAIR_OUT = T.StructType([
-    T.StructField("ride_id", T.LongType()), T.StructField("start_time", T.TimestampType()),
-    T.StructField("end_time", T.TimestampType()), T.StructField("start_lon", T.FloatType()),
-    T.StructField("start_lat", T.FloatType()), T.StructField("end_lon", T.FloatType()),
-    T.StructField("end_lat", T.FloatType()), T.StructField("taxi_id", T.LongType()),
-    T.StructField("driver_id", T.LongType()), T.StructField("fare_time", T.TimestampType()),
-    T.StructField("payment_type", T.StringType()), T.StructField("tip", T.FloatType()),
-    T.StructField("tolls", T.FloatType()), T.StructField("total_fare", T.FloatType()),
-])
-RIDE_PART = ["start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat",
-              "taxi_id", "driver_id"]
-FARE_PART = ["fare_time", "payment_type", "tip", "tolls", "total_fare"]
+per ride id, kept in the state store between micro-batches.
+
+Rows travel as text that Spark writes and reads, so ids, NaN and null values
+come back exactly as they went in.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+SLOT = "side int, row string"
+PAIR = "ride_id long, ride string, fare string"
 
 
 def pair_slot(key, batches, state):
-    """One waiting row per ride id: a row meets a waiting row of the other
-    side and pairs with it (freeing the slot), or takes the slot."""
-    import json
-
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "side", "t"],
-                                                                   kind="stable")
-    waiting = None
-    if state.exists:
-        side, payload = state.get
-        waiting = (side, json.loads(payload))
-    pairs = []
-    for rec in rows.to_dict("records"):
-        part = {c: rec[c] for c in (RIDE_PART if rec["side"] == 0 else FARE_PART)}
-        part = {k: (None if pd.isna(v) else (v.isoformat() if hasattr(v, "isoformat") else v))
-                for k, v in part.items()}
-        if waiting is not None and waiting[0] != rec["side"]:
-            ride, fare = (part, waiting[1]) if rec["side"] == 0 else (waiting[1], part)
-            pairs.append({"ride_id": key[0], **ride, **fare})
+    """A row meets a waiting row of the other side and pairs with it, which
+    frees the slot, or takes the slot."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "side", "t"], kind="stable")
+    waiting, pairs = (state.get if state.exists else None), []
+    for side, row in zip(rows["side"].tolist(), rows["row"].tolist()):
+        if waiting is not None and waiting[0] != side:
+            pairs.append((key[0], *((row, waiting[1]) if side == 0 else (waiting[1], row))))
             waiting = None
         else:
-            waiting = (int(rec["side"]), part)
-    if waiting is None:
+            waiting = (side, row)
+    if waiting is not None:
+        state.update(waiting)
+    elif state.exists:
         state.remove()
-    else:
-        state.update((waiting[0], json.dumps(waiting[1])))
-    out = pd.DataFrame(pairs, columns=PAIR_OUT.fieldNames())
-    for c in ("start_time", "end_time", "fare_time"):
-        out[c] = pd.to_datetime(out[c], utc=True)
-    yield out
+    yield pd.DataFrame(pairs, columns=["ride_id", "ride", "fare"])
+
+
+def ship_to_workers() -> None:
+    """Send this module's code inside the task, so that Python workers need not
+    have the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -31,6 +31,7 @@ import sys
 
 from eventlens.session import build_session
 from eventlens.streaming import jobs
+from eventlens.streaming.sinks import INTERVAL_SETTING
 
 # Streaming jobs: name -> (function, names of its location arguments).
 STREAMS = {
@@ -39,7 +40,6 @@ STREAMS = {
     "popular_places": (jobs.start_popular_places, ["input", "output", "checkpoint"]),
     "popular_places_from_topic": (jobs.start_popular_places_from_topic, ["input", "output", "checkpoint"]),
     "long_rides": (jobs.start_long_rides, ["input", "output", "checkpoint"]),
-    "long_rides_with_timers": (jobs.start_long_rides_with_timers, ["input", "output", "checkpoint"]),
     "hourly_top_driver": (jobs.start_hourly_top_driver, ["input", "output", "checkpoint"]),
     "enriched_rides": (jobs.start_enriched_rides, ["input", "fares", "output", "checkpoint"]),
     "fare_reconciliation": (jobs.start_fare_reconciliation,
@@ -104,12 +104,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.add_argument(f"--{opt.replace('_', '-')}", dest=opt)
     parser.add_argument("--set", action="append", dest="params", metavar="NAME=VALUE")
     parser.add_argument("--once", action="store_true")
-    parser.add_argument("--files-per-batch", type=int, default=1)
+    parser.add_argument("--files-per-batch", type=int, default=1000)
+    parser.add_argument("--interval", help="time between micro-batches, such as '1 minute'")
     parser.add_argument("--console", action="store_true",
                         help="also print the output table's new rows as they are written")
     args = parser.parse_args(argv)
     spark = build_session(f"eventlens-{args.name or args.job}", master=args.master)
     params = _params(args.params)
+    if args.interval:
+        spark.conf.set(INTERVAL_SETTING, args.interval)
 
     if args.job == "quotation_requests_apply":
         from eventlens.plans.quotation_jobs import run_quotation_batch

@@ -4,32 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _trigger(writer, once: bool, interval: str):
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+INTERVAL_SETTING = "eventlens.trigger.interval"
+
+
+def _trigger(writer, once: bool, interval: str | None):
+    """Process what is there and stop, or start a micro-batch every ``interval``
+    (default: the session setting, else 10 seconds)."""
+    if once:
+        return writer.trigger(availableNow=True)
+    spark = SparkSession.active()
+    return writer.trigger(processingTime=interval or spark.conf.get(INTERVAL_SETTING, "10 seconds"))
 
 
 def to_table(df: DataFrame, path: str, checkpoint: str, *, mode: str = "append",
-             once: bool = False, interval: str = "10 seconds",
-             partition_by: list[str] | None = None, name: str | None = None) -> StreamingQuery:
+             once: bool = False, interval: str | None = None,
+             name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table.  The file sink commits each
     micro-batch in its own log, so a restart from ``checkpoint`` neither
     loses nor repeats rows."""
     w = (df.writeStream.format("parquet").option("path", path)
          .option("checkpointLocation", checkpoint).outputMode(mode))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
     if name:
         w = w.queryName(name)
     return _trigger(w, once, interval).start()
 
 
 def to_tables(df: DataFrame, outputs: Mapping[str, tuple[str, Column]], checkpoint: str, *,
-              once: bool = False, interval: str = "10 seconds",
+              once: bool = False, interval: str | None = None,
               name: str | None = None) -> StreamingQuery:
     """Route one stream's rows to several tables by condition.
 
@@ -54,7 +60,7 @@ def to_tables(df: DataFrame, outputs: Mapping[str, tuple[str, Column]], checkpoi
 
 
 def to_topic(df: DataFrame, payload_col: str, topic_path: str, checkpoint: str, *,
-             once: bool = False, interval: str = "10 seconds",
+             once: bool = False, interval: str | None = None,
              name: str | None = None) -> StreamingQuery:
     """Publish a stream's payloads as topic records in a topic folder.
 
@@ -80,8 +86,8 @@ def to_topic(df: DataFrame, payload_col: str, topic_path: str, checkpoint: str,
 
 
 def to_console(df: DataFrame, checkpoint: str, *, mode: str = "append", once: bool = False,
-               interval: str = "10 seconds", rows: int = 50) -> StreamingQuery:
-    """Print each micro-batch's rows, for watching a job by eye."""
+               interval: str | None = None) -> StreamingQuery:
+    """Print all rows of each micro-batch, for watching a job by eye."""
     w = (df.writeStream.format("console").option("checkpointLocation", checkpoint)
-         .option("numRows", rows).option("truncate", "false").outputMode(mode))
+         .option("numRows", 2**31 - 1).option("truncate", "false").outputMode(mode))
     return _trigger(w, once, interval).start()

@@ -32,7 +32,7 @@ def test_quotation_batch_writes_snapshot_and_statuses(spark, sf_small, scratch):
 
 def test_every_batch_job_is_listed():
     jobs = runner.batch_jobs()
-    for name in ("popular_places", "quotation_requests_apply", "long_rides_arrival_order",
+    for name in ("popular_places", "quotation_requests_apply", "long_rides",
                  "tip_model", "approx_top_search_terms"):
         assert name in jobs
 

@@ -32,8 +32,9 @@ def land(spark, rows, schema, folder):
     time.sleep(1.1)
 
 
-def run(query):
-    query.awaitTermination()
+def run(queries):
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
 
 
 def rows_of(spark, path):
@@ -148,7 +149,7 @@ def test_late_rows_are_dropped_by_the_watermark(spark, scratch):
     land(spark, [ride(100 + i, True, at(420), at(1000), at(3700)) for i in range(20)], RIDE_EVENTS, src)
     land(spark, [ride(999, True, FAR, at(60, FAR), FAR)], RIDE_EVENTS, src)
     for _ in range(2):
-        run(jobs.start_popular_places(spark, src, out, chk, once=True))
+        run(jobs.start_popular_places(spark, src, out, chk, once=True, files_per_batch=1))
     ends = sorted({r.window_end for r in rows_of(spark, out)})
     base = int(T0.timestamp() * 1000)
     assert ends == [base + 3_900_000, base + 4_200_000, base + 4_500_000]
@@ -224,32 +225,36 @@ def test_more_windowed_streams_match_batch(spark, sf_small, scratch):
         assert spark_rows(got) == spark_rows(batch), start.__name__
 
 
-def test_long_ride_timers_alert_once_and_honour_ends(spark, scratch):
-    src, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
-    two_h = 7200
-    land(spark, [ride(1, True, at(0), at(two_h), at(1)),
-                 ride(2, True, at(0), at(two_h + 1), at(2)),
-                 ride(3, True, at(0), at(50), at(3)),            # never ends
-                 ride(3, True, at(0), at(50), at(4))], RIDE_EVENTS, src)
-    # Ride 1 ends in time; ride 5 starts late enough to move the watermark
-    # past the two-hour timers of the first STARTs.
-    land(spark, [ride(1, False, at(0), at(two_h), at(two_h + 5)),
-                 ride(5, True, at(two_h + 200), at(two_h + 300), at(two_h + 201))], RIDE_EVENTS, src)
-    land(spark, [ride(6, True, at(two_h + 210), at(two_h + 300), at(two_h + 211))], RIDE_EVENTS, src)
-    # Ride 2's END arrives only after its alert has fired.
-    land(spark, [ride(2, False, at(0), at(two_h + 1), at(two_h + 400))], RIDE_EVENTS, src)
-    land(spark, [ride(9, True, FAR, at(60, FAR), FAR)], RIDE_EVENTS, src)
-    for _ in range(2):
-        run(jobs.start_long_rides_with_timers(spark, src, out, chk, once=True))
-    got = [r.ride_id for r in rows_of(spark, out)]
-    assert sorted(got) == [2, 3, 5, 6]
-
-
-def test_long_ride_timers_cancel_on_an_end_that_beats_the_watermark(spark, scratch):
-    src, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
-    land(spark, [ride(2, True, at(0), at(7201), at(2))], RIDE_EVENTS, src)
-    land(spark, [ride(2, False, at(0), at(7201), at(7300))], RIDE_EVENTS, src)
-    land(spark, [ride(9, True, FAR, at(60, FAR), FAR)], RIDE_EVENTS, src)
-    for _ in range(2):
-        run(jobs.start_long_rides_with_timers(spark, src, out, chk, once=True))
-    assert [r.ride_id for r in rows_of(spark, out)] == []
+def test_long_rides_alert_once_per_ride(spark, scratch):
+    src, out, chk = (f"{scratch}/{name}" for name in ("in", "out", "chk"))
+    land(spark, [ride(1, True, T0, at(9000), T0), ride(2, True, T0, at(60), T0), ride(2, False, T0, at(60), at(60))],
+         RIDE_EVENTS, src)
+    run(jobs.start_long_rides(spark, src, out, chk, once=True))
+    land(spark, [ride(1, True, at(600), at(9000), at(600))], RIDE_EVENTS, src)
+    run(jobs.start_long_rides(spark, src, out, chk, once=True))
+    land(spark, [ride(9, True, FAR, FAR, FAR), ride(9, False, FAR, FAR, FAR)], RIDE_EVENTS, src)
+    run(jobs.start_long_rides(spark, src, out, chk, once=True))
+    assert [r.ride_id for r in rows_of(spark, out)] == [1]
+
+
+def test_pairing_keeps_large_ids_and_nan(spark, scratch):
+    big = 2**53 + 1
+    land(spark, [(1, False, T0, at(60), None, 40.0, 1.0, 2.0, big, big + 1, 1, at(60))], RIDE_EVENTS, f"{scratch}/r")
+    land(spark, [(1, big, 1, T0, None, float("nan"), -0.0, 10.0, at(90))], RIDE_FARES, f"{scratch}/f")
+    run(jobs.start_enriched_rides(spark, f"{scratch}/r", f"{scratch}/f", f"{scratch}/out", f"{scratch}/chk", once=True))
+    [row] = rows_of(spark, f"{scratch}/out")
+    assert (row.taxi_id, row.driver_id, row.start_lon, row.payment_type) == (big, big + 1, None, None)
+    assert row.tip != row.tip and str(row.tolls) == "-0.0"
+
+
+def test_odd_billing_times_cost_no_other_event(spark, scratch):
+    def event(offset, when, ms):
+        return (0, offset, when, b'{"timestamp":%d,"fraud":1}' % ms)
+
+    ms = int(T0.timestamp() * 1000)
+    for number, times in enumerate(([ms * 1000, ms * 10**6, ms], [ms + 1, ms + 2, ms])):
+        land(spark, [event(number * 10 + i, T0, t) for i, t in enumerate(times)], TOPIC_RECORDS, f"{scratch}/in")
+        run(jobs.start_dedupe_billing_events(spark, f"{scratch}/in", f"{scratch}/once", f"{scratch}/c1", once=True))
+        run(jobs.start_billing_fraud_rate(spark, f"{scratch}/in", f"{scratch}/rate", f"{scratch}/c2", once=True))
+    assert sorted(r.event_time for r in rows_of(spark, f"{scratch}/once")) == [ms, ms + 1, ms + 2, ms * 1000, ms * 10**6]
+    assert len(rows_of(spark, f"{scratch}/rate_implausible")) == 2
