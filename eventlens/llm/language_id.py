@@ -23,8 +23,10 @@ from eventlens.llm.common import read_table, text_bytes
 
 UNKNOWN = "und"
 SLOTS = 1 << 15              # n-grams are hashed to this many presence flags
-TEXTS_PER_LANGUAGE = 1000    # bound of the training sample
+TEXTS_PER_LANGUAGE = 1000    # bounds of the training sample
+TEXTS_IN_ALL = 20_000
 LANDMARKS_PER_LANGUAGE = 64
+LANDMARKS_IN_ALL = 512
 RIDGE = 1e-2
 _BLANK = ord(" ")
 
@@ -64,31 +66,40 @@ class LanguageModel:
         return (rows @ self.weights) / np.sqrt(rows.sum(axis=1, keepdims=True))
 
 
-def fit(flags: np.ndarray, languages: list[str]) -> LanguageModel:
-    """Fit on presence flags (texts x SLOTS) and the language of each text."""
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    """Presence flags scaled to length one."""
+    rows = np.unpackbits(packed, axis=1).astype(np.float32)
+    return rows / np.sqrt(rows.sum(axis=1, keepdims=True))
+
+
+def fit(packed: np.ndarray, languages: list[str]) -> LanguageModel:
+    """Fit on packed presence flags (texts x SLOTS / 8 bytes) and the language of
+    each text.  Flags are unpacked a few hundred texts at a time."""
     names, target = np.unique(np.array(languages, object).astype(str), return_inverse=True)
-    rows = flags / np.sqrt(flags.sum(axis=1, keepdims=True))
-    marks = np.concatenate([np.flatnonzero(target == k)[:LANDMARKS_PER_LANGUAGE] for k in range(len(names))])
-    landmarks = rows[marks]
+    per_language = max(1, min(LANDMARKS_PER_LANGUAGE, LANDMARKS_IN_ALL // len(names)))
+    marks = np.concatenate([np.flatnonzero(target == k)[:per_language] for k in range(len(names))])
+    landmarks = _unpacked(packed[marks])
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     useful = values > 1e-6 * values.max()
     root = vectors[:, useful] / np.sqrt(values[useful])
-    features = rows @ landmarks.T @ root
+    features = np.concatenate([_unpacked(packed[i:i + 256]) @ landmarks.T
+                               for i in range(0, len(packed), 256)]) @ root
     solved = np.linalg.solve(features.T @ features + RIDGE * np.eye(features.shape[1]),
                              features.T @ np.eye(len(names))[target])
-    return LanguageModel([str(n) for n in names], (landmarks.T @ (root @ solved)).astype(np.float32))
+    return LanguageModel([str(n) for n in names], landmarks.T @ (root @ solved).astype(np.float32))
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Learn from a sample of at most about ``texts_per_language`` labelled texts
-    per language, chosen by a hash of the id.  None if no text has a label."""
+    per language (fewer with very many languages), chosen by a hash of the id.
+    None if no text has a label."""
     labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = labelled.groupBy(lang_col).count().collect()         # one row per language
     if not counts:
         return None
-    spark = labelled.sparkSession
-    shares = spark.createDataFrame([(c[0], min(1.0, texts_per_language / c[1])) for c in counts],
+    spark, wanted = labelled.sparkSession, min(texts_per_language, TEXTS_IN_ALL / len(counts))
+    shares = spark.createDataFrame([(c[0], min(1.0, wanted / c[1])) for c in counts],
                                    "of string, share double")
     place = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
     sample = (labelled.select(id_col, text_col, lang_col).join(F.broadcast(shares), F.col(lang_col) == F.col("of"))
@@ -106,8 +117,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   key=lambda r: (r["lang"], r["id"]))
     if not rows:
         return None
-    flags = np.unpackbits(np.frombuffer(b"".join(r["flags"] for r in rows), np.uint8)).reshape(len(rows), SLOTS)
-    return fit(flags.astype(np.float32), [r["lang"] for r in rows])
+    packed = np.frombuffer(b"".join(r["flags"] for r in rows), np.uint8).reshape(len(rows), SLOTS // 8)
+    return fit(packed, [r["lang"] for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text",
