@@ -345,3 +345,10 @@ def test_pair_once_exact_copies(spark):
     assert sorted((round(r.end_lat, 3), r.tip) for r in got) == [(40.701, 1.0), (40.702, 1.0)]
     got = pair_once(rides_df(spark, [r1, r1, r1]), fares_df(spark, [fare(1, at(0), at(9))])).collect()
     assert len(got) == 1
+
+
+def test_pair_once_keeps_negative_zero(spark):
+    fares = [fare(1, at(0), at(2), tip=-0.0), fare(2, at(0), at(2), tip=0.0)]
+    rides = [ride(n, False, at(0), at(5), at(1)) for n in (1, 2)]
+    got = pair_once(rides_df(spark, rides), fares_df(spark, fares)).collect()
+    assert {r.ride_id: str(r.tip) for r in got} == {1: "-0.0", 2: "0.0"}
