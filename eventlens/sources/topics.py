@@ -1,10 +1,9 @@
-"""Topic records kept in folders: the file-backed form of a message topic.
+"""Message topics: Kafka topics, or folders of topic records.
 
 A topic record has ``topic_partition``, ``topic_offset``, ``arrival_time``
-and a binary ``value``.  Publishing appends Parquet files to the topic's
-folder; consuming reads them back with the fixed record schema.  Where a
-Kafka connector is on the classpath the same columns come from
-``readStream.format("kafka")``; see :func:`read_kafka_topic`.
+and a binary ``value``.  A topic is named by its location: a folder, to which
+publishing appends Parquet files, or ``kafka://broker:9092,broker2:9092/topic``,
+which needs the Spark Kafka connector on the classpath.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.schemas import TOPIC_RECORDS
+from eventlens.sources.tables import read_table_stream
 
 
 def to_topic_records(df: DataFrame, payload: Column | str,
@@ -43,36 +43,29 @@ def read_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
     return spark.read.schema(TOPIC_RECORDS).parquet(topic_dir)
 
 
-def read_topic_stream(spark: SparkSession, topic_dir: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Consume a topic folder as a stream, from the earliest file on."""
-    return (spark.readStream.schema(TOPIC_RECORDS)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(topic_dir))
+def kafka_address(location: str) -> tuple[str, str] | None:
+    """``(brokers, topic)`` of a ``kafka://`` location, None for a folder."""
+    if not location.startswith("kafka://"):
+        return None
+    brokers, _, topic = location.removeprefix("kafka://").partition("/")
+    if not brokers or not topic:
+        raise ValueError(f"expected kafka://brokers/topic, got {location}")
+    return brokers, topic
 
 
-def read_kafka_topic(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
-    """Consume a Kafka topic from the earliest offset, as topic records.
-
-    Needs the Spark Kafka connector on the classpath.  The Kafka record
-    ``timestamp`` stands in for ``arrival_time``.
-    """
+def read_topic_stream(spark: SparkSession, location: str,
+                      max_files_per_trigger: int = 1000) -> DataFrame:
+    """Consume a topic as a stream, from its earliest record on.  For Kafka the
+    record's ``timestamp`` stands in for ``arrival_time``."""
+    address = kafka_address(location)
+    if address is None:
+        return read_table_stream(spark, location, TOPIC_RECORDS, max_files_per_trigger)
     raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", brokers)
-           .option("subscribe", topic)
+           .option("kafka.bootstrap.servers", address[0])
+           .option("subscribe", address[1])
            .option("startingOffsets", "earliest")
            .load())
     return raw.select(F.col("partition").alias("topic_partition"),
                       F.col("offset").alias("topic_offset"),
                       F.col("timestamp").alias("arrival_time"),
                       F.col("value"))
-
-
-def write_kafka_topic(stream: DataFrame, payload_col: str, brokers: str, topic: str,
-                      checkpoint: str):
-    """Publish a stream's payloads, unkeyed, to a Kafka topic (at least
-    once).  Needs the Spark Kafka connector on the classpath."""
-    return (stream.select(F.col(payload_col).cast("string").alias("value"))
-            .writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", brokers).option("topic", topic)
-            .option("checkpointLocation", checkpoint).start())

@@ -2,9 +2,11 @@
 
 Each job reads its input folder as a stream (files in landing order, a few
 per micro-batch), applies the same operators as the batch job, and writes
-to tables with its progress and state in a checkpoint.  Windowed results use
-append mode behind a watermark, so each window is written once, when it can
-no longer change; late rows behind the watermark are dropped, as any
+to tables with its progress and state in a checkpoint.  Topics are folders or
+``kafka://brokers/topic`` locations.  Windowed results use append mode behind a
+watermark, so each window is written once, when it can no longer change (jobs
+that publish windows to a topic also take ``mode="update"``, which does not
+wait for later rows); late rows behind the watermark are dropped, as any
 bounded-disorder stream does (``late_ride_events`` and
 ``late_telemetry_frames`` report which rows those are).
 
@@ -25,9 +27,10 @@ from eventlens.plans import billing as billing_plans
 from eventlens.plans import rides as ride_plans
 from eventlens.plans import searches as search_plans
 from eventlens.plans import telemetry as telemetry_plans
-from eventlens.schemas import RIDE_EVENTS, RIDE_FARES, TOPIC_RECORDS
+from eventlens.schemas import RIDE_EVENTS, RIDE_FARES
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table_stream
+from eventlens.sources.topics import read_topic_stream
 from eventlens.streaming import pairing
 from eventlens.streaming.sinks import to_table, to_tables, to_topic
 
@@ -43,7 +46,7 @@ def _rides(spark: SparkSession, path: str, files: int) -> DataFrame:
 
 def _records(spark: SparkSession, path: str, files: int) -> DataFrame:
     ensure_utc(spark)
-    return read_table_stream(spark, path, TOPIC_RECORDS, files)
+    return read_topic_stream(spark, path, files)
 
 
 # --- rides -------------------------------------------------------------------
@@ -172,7 +175,7 @@ def start_enriched_rides(spark, rides_path, fares_path, output_path, checkpoint,
 def start_fare_reconciliation(spark, rides_path, fares_path, rides_out, fares_out, checkpoint, *,
                               once=False, files_per_batch=1000, deadline="6 hours",
                               disorder=RIDE_DISORDER, skip_modulus=1000) -> StreamingQuery:
-    """Unmatched rides and unmatched fares, each to its own table.
+    """Unmatched rides and unmatched fares, whole rows, each to its own table.
 
     A watermarked full outer join on ``ride_id`` with
     ``fare_time <= ride_time <= fare_time + deadline``: a fare waits
@@ -182,30 +185,18 @@ def start_fare_reconciliation(spark, rides_path, fares_path, rides_out, fares_ou
     ensure_utc(spark)
     ends = (read_table_stream(spark, rides_path, RIDE_EVENTS, files_per_batch)
             .where(~F.col("is_start") & (F.col("ride_id") % skip_modulus != 0))
-            .select(F.col("ride_id").alias("r_ride_id"), F.col("end_time").alias("r_time"),
-                    F.col("taxi_id").alias("r_taxi_id"), F.col("driver_id").alias("r_driver_id"),
-                    F.col("arrival_time").alias("r_arrival"))
+            .select(F.col("ride_id").alias("r_id"), F.col("end_time").alias("r_time"),
+                    F.struct(*RIDE_EVENTS.fieldNames()).alias("ride"))
             .withWatermark("r_time", disorder))
     fares = (read_table_stream(spark, fares_path, RIDE_FARES, files_per_batch)
-             .select(F.col("ride_id").alias("f_ride_id"), F.col("event_time").alias("f_time"),
-                     F.col("taxi_id").alias("f_taxi_id"), F.col("driver_id").alias("f_driver_id"),
-                     F.col("arrival_time").alias("f_arrival"))
+             .select(F.col("ride_id").alias("f_id"), F.col("event_time").alias("f_time"),
+                     F.struct(*RIDE_FARES.fieldNames()).alias("fare"))
              .withWatermark("f_time", disorder))
-    cond = (F.col("r_ride_id") == F.col("f_ride_id")) & \
-        (F.col("r_time") >= F.col("f_time")) & \
+    cond = (F.col("r_id") == F.col("f_id")) & (F.col("r_time") >= F.col("f_time")) & \
         (F.col("r_time") <= F.col("f_time") + F.expr(f"INTERVAL {deadline}"))
-    joined = ends.join(fares, cond, "fullOuter")
-    lonely_ride = F.col("f_ride_id").isNull() & F.col("r_ride_id").isNotNull()
-    lonely_fare = F.col("r_ride_id").isNull() & F.col("f_ride_id").isNotNull()
-    out = joined.where(lonely_ride | lonely_fare).select(
-        F.when(lonely_ride, F.lit("ride")).otherwise(F.lit("fare")).alias("side"),
-        F.coalesce("r_ride_id", "f_ride_id").alias("ride_id"),
-        F.coalesce("r_time", "f_time").alias("event_time"),
-        F.coalesce("r_taxi_id", "f_taxi_id").alias("taxi_id"),
-        F.coalesce("r_driver_id", "f_driver_id").alias("driver_id"),
-        F.coalesce("r_arrival", "f_arrival").alias("arrival_time"))
-    return to_tables(out, {"rides": (rides_out, F.col("side") == "ride"),
-                           "fares": (fares_out, F.col("side") == "fare")},
+    joined = ends.join(fares, cond, "fullOuter").select("ride", "fare")
+    return to_tables(joined, {"rides": (rides_out, F.col("fare").isNull(), "ride.*"),
+                              "fares": (fares_out, F.col("ride").isNull(), "fare.*")},
                      checkpoint, once=once, name="fare_reconciliation")
 
 
@@ -216,23 +207,25 @@ def start_ingest_telemetry(spark, topic_path, readings_out, quarantine_out, chec
     """Typed readings to one table, quarantined frames (with reason) to
     another, from one pass over the topic."""
     frames = telemetry_plans.decode_frames(_records(spark, topic_path, files_per_batch))
-    out = frames.select("topic_partition", "topic_offset", "arrival_time", "event_time",
-                        "sensor_id", F.col("reading").alias("value"),
-                        F.col("raw_value"), "reason")
-    return to_tables(out, {"readings": (readings_out, F.col("reason").isNull()),
-                           "quarantine": (quarantine_out, F.col("reason").isNotNull())},
-                     checkpoint, once=once, name="ingest_telemetry")
+    record = ["topic_partition", "topic_offset", "arrival_time"]
+    return to_tables(frames, {
+        "readings": (readings_out, F.col("reason").isNull(), *record, "event_time", "sensor_id",
+                     F.col("reading").alias("value")),
+        "quarantine": (quarantine_out, F.col("reason").isNotNull(), *record,
+                       F.col("raw_value").alias("value"), "reason")},
+        checkpoint, once=once, name="ingest_telemetry")
 
 
 def start_sensor_alerts(spark, topic_path, alerts_topic, checkpoint, *, once=False,
                         files_per_batch=1000, threshold=telemetry_plans.ALERT_MEAN,
-                        size="5 seconds", disorder=SENSOR_DISORDER) -> StreamingQuery:
+                        size="5 seconds", disorder=SENSOR_DISORDER,
+                        mode="append") -> StreamingQuery:
     """5-second window means at or above ``threshold``, published as CSV
     lines to an output topic once each window closes."""
     readings = telemetry_plans.readings_of(_records(spark, topic_path, files_per_batch))
     means = telemetry_plans.window_means(readings.withWatermark("event_time", disorder), size)
     alerts = telemetry_plans.alerts_of(means, threshold)
-    return to_topic(alerts, "payload", alerts_topic, checkpoint, once=once, name="sensor_alerts")
+    return to_topic(alerts, "payload", alerts_topic, checkpoint, mode=mode, once=once, name="sensor_alerts")
 
 
 def start_dedupe_sensor_readings(spark, topic_path, output_path, checkpoint, *, once=False,
@@ -266,21 +259,23 @@ def start_decode_search_lines(spark, topic_path, output_path, checkpoint, *, onc
 
 def start_trending_searches(spark, topic_path, output_topic, checkpoint, *, once=False,
                             files_per_batch=1000, size="10 seconds",
-                            disorder=ARRIVAL_DISORDER) -> StreamingQuery:
+                            disorder=ARRIVAL_DISORDER,
+                            mode="append") -> StreamingQuery:
     """Search-term counts per 10-second window published as JSON lines."""
     counted = _windowed(_records(spark, topic_path, files_per_batch), "word", size, disorder)
     payloads = counted.select(search_plans.count_payload("word").alias("payload"))
-    return to_topic(payloads, "payload", output_topic, checkpoint, once=once,
+    return to_topic(payloads, "payload", output_topic, checkpoint, mode=mode, once=once,
                     name="trending_searches")
 
 
 def start_request_rates(spark, topic_path, output_topic, checkpoint, *, once=False,
                         files_per_batch=1000, size="10 seconds",
-                        disorder=ARRIVAL_DISORDER) -> StreamingQuery:
+                        disorder=ARRIVAL_DISORDER,
+                        mode="append") -> StreamingQuery:
     """Requests per client and 10-second window published as JSON lines."""
     counted = _windowed(_records(spark, topic_path, files_per_batch), "ip", size, disorder)
     payloads = counted.select(search_plans.count_payload("ip").alias("payload"))
-    return to_topic(payloads, "payload", output_topic, checkpoint, once=once, name="request_rates")
+    return to_topic(payloads, "payload", output_topic, checkpoint, mode=mode, once=once, name="request_rates")
 
 
 def start_request_flood_alerts(spark, topic_path, output_path, checkpoint, *, once=False,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.sources.topics import kafka_address
 
 INTERVAL_SETTING = "eventlens.trigger.interval"
 
@@ -34,13 +35,13 @@ def to_table(df: DataFrame, path: str, checkpoint: str, *, mode: str = "append",
     return _trigger(w, once, interval).start()
 
 
-def to_tables(df: DataFrame, outputs: Mapping[str, tuple[str, Column]], checkpoint: str, *,
+def to_tables(df: DataFrame, outputs: Mapping[str, tuple], checkpoint: str, *,
               once: bool = False, interval: str | None = None,
               name: str | None = None) -> StreamingQuery:
     """Route one stream's rows to several tables by condition.
 
-    ``outputs`` maps a name to ``(path, condition)``.  Each micro-batch is
-    cached once and written to ``<path>/batch_id=<n>`` with overwrite, so a
+    ``outputs`` maps a name to ``(path, condition)``, followed by the columns to
+    write if not all.  Each micro-batch is cached once and written to ``<path>/batch_id=<n>`` with overwrite, so a
     batch replayed after a failure replaces its own earlier attempt: every
     output holds each batch exactly once.  Readers see ``batch_id`` as a
     partition column.
@@ -48,8 +49,8 @@ def to_tables(df: DataFrame, outputs: Mapping[str, tuple[str, Column]], checkpoi
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for path, cond in outputs.values():
-                batch.where(cond).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            for path, cond, *columns in outputs.values():
+                batch.where(cond).select(*columns or "*").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -60,11 +61,17 @@ def to_tables(df: DataFrame, outputs: Mapping[str, tuple[str, Column]], checkpoi
 
 
 def to_topic(df: DataFrame, payload_col: str, topic_path: str, checkpoint: str, *,
-             once: bool = False, interval: str | None = None,
+             mode: str = "append", once: bool = False, interval: str | None = None,
              name: str | None = None) -> StreamingQuery:
-    """Publish a stream's payloads as topic records in a topic folder.
+    """Publish a stream's payloads to a topic.
+
+    In append mode a window is published once, when the watermark passes it, so
+    a topic that falls quiet holds its last windows back.  In update mode every
+    micro-batch publishes the windows it changed as they stand; of several
+    records for one window the latest counts.
 
-    Each micro-batch becomes ``<topic>/batch_id=<n>``, overwritten if the
+    To Kafka, payloads go unkeyed and at least once.  In a topic folder each
+    micro-batch becomes ``<topic>/batch_id=<n>``, overwritten if the
     batch is replayed, so every payload lands exactly once.  A record's
     partition is the Spark partition that wrote it and its offset is
     ``batch_id * 2^33 +`` its position there, unique across batches.
@@ -79,7 +86,13 @@ def to_topic(df: DataFrame, payload_col: str, topic_path: str, checkpoint: str,
             F.encode(F.col(payload_col), "UTF-8").alias("value"))
         records.write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
 
-    w = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    address = kafka_address(topic_path)
+    if address is None:
+        w = df.writeStream.foreachBatch(write)
+    else:
+        w = (df.select(F.col(payload_col).cast("string").alias("value")).writeStream.format("kafka")
+             .option("kafka.bootstrap.servers", address[0]).option("topic", address[1]))
+    w = w.option("checkpointLocation", checkpoint).outputMode(mode)
     if name:
         w = w.queryName(name)
     return _trigger(w, once, interval).start()

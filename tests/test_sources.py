@@ -59,3 +59,16 @@ def test_quotations_over_jdbc(spark, sf_small):
     quotation_store.append_quotations_jdbc(new, url, "QUOTATION", props)
     after = quotation_store.read_quotations_jdbc(spark, url, "QUOTATION", props)
     assert after.count() == table.count() + new.count()
+
+
+def test_topic_locations_name_folders_or_kafka(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from eventlens.sources.topics import kafka_address, read_topic_stream
+    assert kafka_address("/landing/searches") is None
+    assert kafka_address("kafka://a:9092,b:9092/searches") == ("a:9092,b:9092", "searches")
+    with pytest.raises(ValueError):
+        kafka_address("kafka://a:9092")
+    with pytest.raises(AnalysisException, match="(?i)kafka"):       # no connector in the test session
+        read_topic_stream(spark, "kafka://a:9092/searches")

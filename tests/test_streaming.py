@@ -2,8 +2,10 @@
 emitted once, state kept across restarts, nothing lost or repeated."""
 
 import datetime as dt
+import json
 import os
 import time
+from functools import partial
 
 from eventlens.schemas import RIDE_EVENTS, RIDE_FARES, TOPIC_RECORDS
 from eventlens.streaming import jobs
@@ -98,6 +100,11 @@ def test_fare_reconciliation_routes_sides(spark, scratch):
     run(jobs.start_fare_reconciliation(spark, rides_in, fares_in, r_out, f_out, chk, once=True))
     assert sorted(r.ride_id for r in rows_of(spark, r_out)) == [2]
     assert sorted(r.ride_id for r in rows_of(spark, f_out)) == [2, 1000]
+    [lonely] = spark.read.parquet(r_out).select(RIDE_EVENTS.fieldNames()).collect()
+    assert tuple(lonely)[4:11] == tuple(spark.createDataFrame(
+        [ride(2, False, at(0), at(100), at(101))], RIDE_EVENTS).first())[4:11]
+    assert {(r.payment_type, r.total_fare) for r in spark.read.parquet(f_out).select(
+        RIDE_FARES.fieldNames()).collect()} == {("CARD", 10.0)}
 
 
 def test_sensor_alerts_publish_csv_lines(spark, scratch):
@@ -192,7 +199,7 @@ def test_more_windowed_streams_match_batch(spark, sf_small, scratch):
     windowed stream equals its batch job."""
     import pyspark.sql.functions as F
 
-    from eventlens.plans import billing, rides, searches, telemetry
+    from eventlens.plans import billing, fares, rides, searches, telemetry
     from eventlens.sources.tables import read_table
 
     def one_batch(table, flush_rows, schema):
@@ -216,13 +223,52 @@ def test_more_windowed_streams_match_batch(spark, sf_small, scratch):
         (jobs.start_approx_distinct_clients,
          one_batch("request_lines", [(9, 10 ** 9, late, b"192.0.2.1")], TOPIC_RECORDS),
          searches.approx_distinct_clients(spark, sf_small), "window_end"),
+        (jobs.start_hourly_top_driver, one_batch("ride_fares", [fare(10 ** 9, late, late)], RIDE_FARES),
+         fares.hourly_top_driver(spark, sf_small), "window_end"),
+        (partial(jobs.start_request_flood_alerts, min_requests=2), f"{scratch}/request_lines",
+         searches.request_flood_alerts(spark, sf_small, 2), "window_end"),
     ]
     for i, (start, src, batch, tcol) in enumerate(cases):
         out = f"{scratch}/out{i}"
         for _ in range(2):
             run(start(spark, src, out, f"{scratch}/chk{i}", once=True))
         got = spark.read.parquet(out).select(*batch.columns).where(F.col(tcol) < far_ms - 10 ** 8)
-        assert spark_rows(got) == spark_rows(batch), start.__name__
+        assert spark_rows(got) == spark_rows(batch), batch.columns
+
+    # The same for jobs that publish payloads; what the flush row adds is left out.
+    one_batch("search_lines", [(9, 10 ** 9, late, b"flushrow")], TOPIC_RECORDS)
+    for start, table, batch in (
+            (jobs.start_trending_searches, "search_lines", searches.trending_searches(spark, sf_small)),
+            (jobs.start_request_rates, "request_lines", searches.request_rates(spark, sf_small))):
+        for _ in range(2):
+            run(start(spark, f"{scratch}/{table}", f"{scratch}/{table}_out", f"{scratch}/{table}_chk", once=True))
+        got = sorted(bytes(r.value).decode() for r in rows_of(spark, f"{scratch}/{table}_out"))
+        assert got and got == sorted(r.payload for r in batch.collect())
+
+
+def test_telemetry_ingest_stream_equals_batch(spark, sf_small, scratch):
+    from eventlens.plans import telemetry
+    from eventlens.sources.tables import read_table
+    src, readings, bad = f"{scratch}/in", f"{scratch}/readings", f"{scratch}/bad"
+    read_table(spark, sf_small, "telemetry_frames").repartition(3).write.parquet(src)
+    for _ in range(2):
+        run(jobs.start_ingest_telemetry(spark, src, readings, bad, f"{scratch}/chk", once=True, files_per_batch=1))
+    for path, batch in ((readings, telemetry.ingest_telemetry(spark, sf_small)),
+                        (bad, telemetry.telemetry_quarantine(spark, sf_small))):
+        assert spark_rows(spark.read.parquet(path).select(batch.columns)) == spark_rows(batch)
+
+
+def test_update_mode_publishes_windows_of_a_quiet_topic(spark, scratch):
+    src, topic, chk = f"{scratch}/in", f"{scratch}/topic", f"{scratch}/chk"
+
+    def published():
+        return [json.loads(bytes(r.value))["frequency"] for r in
+                spark.read.parquet(topic).orderBy("topic_offset").collect()]
+
+    for offset, text in enumerate([b"taxi", b"taxi taxi"]):       # searches made up for the test
+        land(spark, [(0, offset, at(1), text)], TOPIC_RECORDS, src)
+        run(jobs.start_trending_searches(spark, src, topic, chk, once=True, mode="update"))
+        assert published() == [1, 3][:offset + 1]
 
 
 def test_long_rides_alert_once_per_ride(spark, scratch):
