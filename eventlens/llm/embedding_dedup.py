@@ -7,7 +7,8 @@ both covering radii, no members can link; if distance and radii together stay
 within it, all members link.  Only what is left is compared vector by vector.
 
 Cells are cut into blocks of bounded size, and each surviving pair of blocks is
-one task, whatever the size of a cluster.  A task returns link counts and a
+one task, whatever the size of a cluster.  Copies of a vector enter the tree once,
+weighted by their number.  A task returns link counts and a
 spanning set of links, never all pairs.
 """
 
@@ -59,9 +60,10 @@ def cover(x: np.ndarray, rows: np.ndarray, radius: float) -> np.ndarray:
 class Level:
     """Nodes of one level over rows that are sorted by node."""
 
-    def __init__(self, x: np.ndarray, centres: np.ndarray):
+    def __init__(self, x: np.ndarray, centres: np.ndarray, copies: np.ndarray):
         self.start = np.flatnonzero(np.r_[True, centres[1:] != centres[:-1]])
         self.size = np.diff(np.r_[self.start, len(centres)])
+        self.copies = np.add.reduceat(copies, self.start)
         self.centre = centres[self.start]
         away = _distance(np.einsum("ij,ij->i", x, x[centres]))
         self.radius = np.maximum.reduceat(away, self.start)
@@ -70,13 +72,14 @@ class Level:
 class Tree:
     """A block's vectors in node order with their two levels of nodes."""
 
-    def __init__(self, ids, vectors, upper, lower):
+    def __init__(self, ids, vectors, copies, upper, lower):
         order = np.lexsort((lower, upper))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         self.ids, self.x = np.asarray(ids)[order], _unit(vectors)[order]
+        self.copies = np.asarray(copies)[order]
         upper, lower = place[np.asarray(upper)[order]], place[np.asarray(lower)[order]]
-        self.upper, self.lower = Level(self.x, upper), Level(self.x, lower)
+        self.upper, self.lower = (Level(self.x, nodes, self.copies) for nodes in (upper, lower))
         first = np.searchsorted(self.lower.start, self.upper.start)
         self.children = first, np.diff(np.r_[first, len(self.lower.start)])
 
@@ -99,8 +102,8 @@ def _products(start_a, size_a, start_b, size_b) -> Iterator[tuple[np.ndarray, np
 
 def dual_traversal(a: Tree, b: Tree, min_cosine: float
                    ) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Link counts of a's and b's rows and enough links (i, j) to connect every
-    linked pair.  ``a is b`` compares a block with itself."""
+    """Link counts of a's and b's rows, copies included, and enough links (i, j) to
+    connect every linked pair.  ``a is b`` compares a block with itself."""
     reach = float(np.sqrt(2 - 2 * min_cosine))
     count_a, count_b = np.zeros(len(a.ids), np.int64), np.zeros(len(b.ids), np.int64)
     links: list[tuple[np.ndarray, np.ndarray]] = []
@@ -120,7 +123,7 @@ def dual_traversal(a: Tree, b: Tree, min_cosine: float
             whole_a, whole_b = i[all_in], j[all_in]
             for count, own, other in ((count_a, (a, whole_a), (b, whole_b)),
                                       (count_b, (b, whole_b), (a, whole_a))):
-                per_node = np.bincount(own[1], other[0].lower.size[other[1]],
+                per_node = np.bincount(own[1], other[0].lower.copies[other[1]],
                                        len(own[0].lower.size)).astype(np.int64)
                 count += np.repeat(per_node, own[0].lower.size)
             one = np.ones(len(whole_a), np.int64)
@@ -134,8 +137,8 @@ def dual_traversal(a: Tree, b: Tree, min_cosine: float
                 if a is b:
                     close |= p == q            # a row always meets itself once; taken off below
                 p, q = p[close], q[close]
-                count_a += np.bincount(p, minlength=len(count_a))
-                count_b += np.bincount(q, minlength=len(count_b))
+                count_a += np.bincount(p, b.copies[q], len(count_a)).astype(np.int64)
+                count_b += np.bincount(q, a.copies[p], len(count_b)).astype(np.int64)
                 links.append((p, q))
     if a is b:
         count_a -= 1
@@ -166,7 +169,8 @@ def _is_usable(vector):
 
 
 def _links_of_one_length(vectors: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """(id, n, rep): partial link counts and spanning links of equally long vectors."""
+    """(id, n, rep): partial link counts and spanning links of equally long,
+    different vectors, each with its number of copies."""
     rows = vectors.count()
     wanted = min(MAX_PIVOTS, -(-rows // block_rows))
     chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()
@@ -178,10 +182,11 @@ def _links_of_one_length(vectors: DataFrame, min_cosine: float, block_rows: int)
                 cosine = _unit(batch.column(1).to_numpy(zero_copy_only=False)) @ pivots.T
                 cell = cosine.argmax(axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(cell.astype(np.int32)),
-                     pa.array(_distance(cosine.max(axis=1)))], ["id", "vector", "cell", "away"])
+                    [*batch.columns, pa.array(cell.astype(np.int32)),
+                     pa.array(_distance(cosine.max(axis=1)))], ["id", "vector", "copies", "cell", "away"])
 
-    placed = settle(vectors.mapInArrow(to_cells, "id long, vector array<double>, cell int, away double"))
+    placed = settle(vectors.select("id", "vector", "copies").mapInArrow(
+        to_cells, "id long, vector array<double>, copies long, cell int, away double"))
     # One row per pivot, so at most MAX_PIVOTS rows reach the driver.
     cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("r")).collect()
     radius, blocks = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
@@ -204,16 +209,16 @@ def _links_of_one_length(vectors: DataFrame, min_cosine: float, block_rows: int)
         for centre in np.unique(upper):
             rows_of = np.flatnonzero(upper == centre)
             lower[rows_of] = cover(x, rows_of, RADII[1]) if len(rows_of) > 1 else rows_of
-        return group[["cell", "block", "id", "vector"]].assign(row=np.arange(len(x)), upper=upper, lower=lower)
+        return group[["cell", "block", "id", "vector", "copies"]].assign(row=np.arange(len(x)), upper=upper, lower=lower)
 
     tree = settle(placed.join(F.broadcast(own), "cell")
                   .withColumn("block", F.col("first") + F.pmod(F.xxhash64("id", F.lit(1)), "blocks"))
                   .groupBy("block").applyInPandas(
-                      add_nodes, "cell int, block long, id long, vector array<double>, row long, "
-                                 "upper long, lower long"))
+                      add_nodes, "cell int, block long, id long, vector array<double>, copies long, "
+                                 "row long, upper long, lower long"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        trees = [Tree(g["id"], g["vector"], g["upper"], g["lower"])
+        trees = [Tree(g["id"], g["vector"], g["copies"], g["upper"], g["lower"])
                  for _, g in group.sort_values(["block", "row"]).groupby("block")]
         if len(trees) == 1 and group["low"].iloc[0] != group["high"].iloc[0]:
             return pd.DataFrame({"id": [], "n": [], "rep": []})       # the other block is empty
@@ -230,7 +235,7 @@ def _links_of_one_length(vectors: DataFrame, min_cosine: float, block_rows: int)
     meetings = (tree.join(F.broadcast(near_cells.select("cell", "low", "high")), "cell")
                 .withColumn("other", F.explode(F.sequence("low", "high")))
                 .select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                        "block", "id", "vector", "row", "upper", "lower"))
+                        "block", "id", "vector", "copies", "row", "upper", "lower"))
     return meetings.groupBy("low", "high").applyInPandas(compare, "id long, n long, rep long")
 
 
@@ -247,17 +252,20 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
     rows = table.select(F.col(id_col).cast("long").alias("id"),
                         F.col(vector_col).cast("array<double>").alias("vector"))
     usable = rows.where(_is_usable("vector"))
-    lengths = [r[0] for r in usable.select(F.size("vector")).distinct().collect()]
+    different = settle(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    lengths = [r[0] for r in different.select(F.size("vector")).distinct().collect()]
     partial = rows.sparkSession.createDataFrame([], "id long, n long, rep long")
     for length in lengths:
-        partial = partial.union(_links_of_one_length(usable.where(F.size("vector") == length),
+        partial = partial.union(_links_of_one_length(different.where(F.size("vector") == length),
                                                      min_cosine, block_rows))
     partial = settle(partial)
     counts = partial.groupBy("id").agg(F.sum("n").alias("n_links"))
     components = connected_components(partial.select(F.col("id").alias("a"), F.col("rep").alias("b")))
-    return (rows.select("id").join(counts, "id", "left")
-            .join(components.withColumnRenamed("node", "id"), "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    first = different.where("copies > 1").select("vector", F.col("id").alias("first"))
+    return (rows.join(first, "vector", "left")
+            .select(F.col("id").alias("own"), F.coalesce("first", "id").alias("id"))
+            .join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
+            .select(F.col("own").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.col(id_col) == F.col("component_id")))
 

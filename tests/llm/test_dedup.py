@@ -126,7 +126,7 @@ def test_components_of_chains_and_stars(spark):
 def test_embedding_links(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(40, 16))
-    vectors = [(c + rng.normal(size=16) * s).tolist() for c in centres for s in (0, 0, .1, .25, .35)]
+    vectors = [(c + rng.normal(size=16) * s).tolist() for c in centres for s in (0, 0, 0, .1, .25, .35)]
     odd = [None, [], [0.0] * 16, [math.nan] + [1.0] * 15, [None] + [1.0] * 15, [math.inf] * 16, [1.0, 2.0]]
     rows = [(i, v, "x") for i, v in enumerate(vectors + odd)]
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
