@@ -10,6 +10,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +126,23 @@ def test_scores(spark):
     assert scores[1] > scores[2]                    # word order matters to pairs only
     nothing = language_model.score_texts(docs, docs.where(F.lit(False))).collect()
     assert all(r.n_known == 0 and r.train_tokens == 0 for r in nothing)
+
+
+def test_large_filters_are_probed_in_their_regions(spark):
+    docs = frame(spark).repartition(3)
+    training = docs.where("doc_id % 2 = 0")
+    sent, kept = ({r.doc_id: r for r in language_model.score_texts(docs, training, broadcast_bytes=size).collect()}
+                  for size in (1 << 30, 0))
+    assert len(kept) == len(documents()) and kept == sent
+
+
+def test_filter_grows_with_its_ngrams_and_probing_ends():
+    rng = np.random.default_rng(1)
+    items = rng.integers(0, 1 << 63, 200_000, np.uint64) * np.uint64(2)
+    for n in (2_000, 200_000):
+        counts = np.where(np.arange(n) % 2, 1, 5)
+        grams = language_model.CountFilter(1, [(0, *language_model._region_bytes(items[:n], counts))])
+        assert (grams.level(items[:n]) >= np.where(counts == 1, 1, 3)).all()
+        assert (grams.level(items[:n] + np.uint64(1)) > 0).mean() < 0.03
+    full = language_model.CountFilter(1, [(0, 2, b"\xff" * 8)])
+    assert (full.level(items) == 2).all()
