@@ -34,7 +34,6 @@ END = b"\n"                       # no word holds a blank, so none equals the en
 BROADCAST_BYTES = 128 << 20       # a larger filter is probed where its regions are
 BITS_PER_ITEM = 12
 PROBES = 3
-MIN_PAIR_COUNT = 2                # pairs seen once say no more than their words do
 FREQUENT_WORDS = 200_000
 _LONGEST_FREQUENT = 64
 _PAIR_WEIGHT = 0.7
@@ -66,6 +65,16 @@ def _pairs(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return _stir(before * _MIX + hashes)
 
 
+def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of all word pairs, and where each text starts."""
+    words, starts = [], []
+    for text in text_bytes(texts):
+        starts.append(len(words))
+        words += words_of(text)
+    hashes, starts = _hashes(words), np.array(starts)
+    return hashes, _pairs(hashes, starts), starts
+
+
 def _slots(items: np.ndarray, level: int, probe: int, bits: int | np.ndarray) -> np.ndarray:
     """Bit positions inside a region of ``bits`` bits for one level and probe of
     each n-gram."""
@@ -139,41 +148,29 @@ def filter_regions(texts: DataFrame, regions: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 16 << 20):
-            words, starts = [], []
-            for text in text_bytes(batch.column(0)):
-                starts.append(len(words))
-                words += words_of(text)
-            hashes = _hashes(words)
+            words, pairs, _ = _hashed(batch.column(0))
+            items, counts = np.unique(np.concatenate((words, pairs)), return_counts=True)
+            edges = np.searchsorted(items >> shift, np.arange(regions + 1, dtype=np.uint64))
             rows = []
-            for kind, items in enumerate((hashes, _pairs(hashes, np.array(starts)))):
-                items, counts = np.unique(items, return_counts=True)
-                edges = np.searchsorted(items >> shift, np.arange(regions + 1, dtype=np.uint64))
-                for region, (a, b) in enumerate(zip(edges, edges[1:])):
-                    many = counts[a:b] > 1
-                    if b > a:                                     # most n-grams occur once here
-                        rows.append((region, kind, items[a:b][~many].tobytes(), items[a:b][many].tobytes(),
-                                     counts[a:b][many].astype(np.int64).tobytes()))
+            for region, (a, b) in enumerate(zip(edges, edges[1:])):
+                many = counts[a:b] > 1
+                if b > a:                                         # most n-grams occur once here
+                    rows.append((region, items[a:b][~many].tobytes(), items[a:b][many].tobytes(),
+                                 counts[a:b][many].astype(np.int64).tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in
-                 zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                ["region", "kind", "once", "many", "counts"])
+                 zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+                ["region", "once", "many", "counts"])
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
-        kept = []
-        for kind, rows in group.groupby("kind"):
-            once, many = (np.frombuffer(b"".join(rows[c]), np.uint64) for c in ("once", "many"))
-            counts = np.frombuffer(b"".join(rows["counts"]), np.int64)
-            items, at = np.unique(np.concatenate((once, many)), return_inverse=True)
-            total = np.bincount(at, np.concatenate((np.ones(len(once)), counts)), len(items))
-            enough = total >= (MIN_PAIR_COUNT if kind else 1)
-            kept.append((items[enough], total[enough]))
-        items, total = (np.concatenate(side) for side in zip(*kept))
-        if not len(items):
-            return pd.DataFrame({"region": [], "top": [], "data": []})
+        once, many = (np.frombuffer(b"".join(group[c]), np.uint64) for c in ("once", "many"))
+        counts = np.frombuffer(b"".join(group["counts"]), np.int64)
+        items, at = np.unique(np.concatenate((once, many)), return_inverse=True)
+        total = np.bincount(at, np.concatenate((np.ones(len(once)), counts)), len(items))
         top, data = _region_bytes(items, total)
         return pd.DataFrame({"region": [group["region"].iloc[0]], "top": [top], "data": [data]})
 
-    return (texts.mapInArrow(run, "region int, kind int, once binary, many binary, counts binary")
+    return (texts.mapInArrow(run, "region int, once binary, many binary, counts binary")
             .groupBy("region").applyInPandas(fill, "region int, top int, data binary"))
 
 
@@ -191,16 +188,6 @@ def _scores(word: np.ndarray, pair: np.ndarray, end: int, starts: np.ndarray, vo
     return np.add.reduceat(np.log10(weight * share + (1 - weight) * alone), starts)
 
 
-def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words and of all word pairs, and where each text starts."""
-    words, starts = [], []
-    for text in text_bytes(texts):
-        starts.append(len(words))
-        words += words_of(text)
-    hashes, starts = _hashes(words), np.array(starts)
-    return hashes, _pairs(hashes, starts), starts
-
-
 def scores_by_region(rows: DataFrame, filters: DataFrame, regions: int, vocabulary: int,
                      copies: int = 1) -> DataFrame:
     """(row, score) of each text of ``rows`` (row, id, text), by a filter of any size.

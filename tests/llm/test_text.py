@@ -146,3 +146,12 @@ def test_filter_grows_with_its_ngrams_and_probing_ends():
         assert (grams.level(items[:n] + np.uint64(1)) > 0).mean() < 0.03
     full = language_model.CountFilter(1, [(0, 2, b"\xff" * 8)])
     assert (full.level(items) == 2).all()
+
+
+def test_word_pairs_seen_once_count(spark):
+    words = [f"w{i}" for i in range(40)]
+    training = frame(spark, [(1, " ".join(words), None, None, 0, "x", None)])
+    texts = [" ".join(words[10:20]), " ".join(words[10:20][::-1])]         # the second has no known pair
+    docs = frame(spark, [(i, t, None, None, 0, "x", None) for i, t in enumerate(texts)])
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, training).collect()}
+    assert scores[0] > scores[1] + 5
