@@ -7,6 +7,7 @@ next one, so a stage is computed once and a lost executor costs at most one stag
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +16,10 @@ from eventlens.llm.common import new_folder, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
-    model = language_id.train(docs)
+    """Drop documents in which no language can be recognised: those without a
+    letter.  Without any label to learn from, all others count as one language."""
+    model = language_id.train(docs) or language_id.LanguageModel(
+        ["any"], np.zeros((language_id.SLOTS, 1), np.float32))
     found = language_id.identify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventlens.llm import bpe, language_id, language_model, license_scan, mixing, warc
 from tests.llm.corpus import documents, frame, sentence
 
@@ -93,6 +94,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify(frame(spark), None).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    rows = [(i, text, None, *rest) for i, text, _, *rest in documents()]
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, rows), "")
+    expected = {i for i, text, *_ in rows if any(map(str.isalpha, text or ""))}
+    assert kept.columns == frame(spark).columns and len(expected) == len(rows) - 4
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(expected)
+
+
 def test_tokens_match_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
