@@ -60,6 +60,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back.  Unlike :func:`settle`, what
+    Spark knows of its size then comes from the files, so a loop that joins its
+    own earlier results does not pile up estimates."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only.  Pure ASCII text takes the fast built-in path."""
     return (F.when(F.length(text) == F.octet_length(text), F.lower(text))

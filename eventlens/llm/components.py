@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import settle
+from eventlens.llm.common import new_folder, remove_folder, settle, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,8 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     def order(column, salt):
         return F.struct(F.xxhash64(F.lit(salt), column).alias("rank"), column.alias("id"))
 
-    links = settle(links.where("a <> b").select(F.least("a", "b").alias("a"),
-                                                F.greatest("a", "b").alias("b")).distinct())
+    spark = links.sparkSession
+    folder = new_folder(spark, "components")
+    links = store(links.where("a <> b").select(F.least("a", "b").alias("a"),
+                                               F.greatest("a", "b").alias("b")).distinct(), f"{folder}/links")
     rounds: list[DataFrame] = []
     while not links.isEmpty():
         salt = len(rounds)
@@ -31,20 +33,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         first = (both.groupBy(F.col("a").alias("node"))
                  .agg(F.min(order(F.col("b"), salt)).alias("near"))
                  .select("node", F.least("near", order(F.col("node"), salt))["id"].alias("rep")))
-        first = settle(first)
+        first = store(first, f"{folder}/nodes-{salt}")
         rounds.append(first)
         a = first.select(F.col("node").alias("a"), F.col("rep").alias("ra"))
         b = first.select(F.col("node").alias("b"), F.col("rep").alias("rb"))
-        links = settle(links.join(a, "a").join(b, "b").where("ra <> rb")
-                       .select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b"))
-                       .distinct())
+        links = store(links.join(a, "a").join(b, "b").where("ra <> rb")
+                      .select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b"))
+                      .distinct(), f"{folder}/links-{salt}")
     if not rounds:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        remove_folder(spark, folder)
+        return spark.createDataFrame([], "node long, component long")
     labels = rounds.pop()
     while rounds:
         later = labels.select(F.col("node").alias("rep"), F.col("rep").alias("final"))
-        labels = (rounds.pop().join(later, "rep", "left")
-                  .select("node", F.coalesce("final", "rep").alias("rep")))
-    labels = settle(labels)
+        labels = store(rounds.pop().join(later, "rep", "left")
+                       .select("node", F.coalesce("final", "rep").alias("rep")),
+                       f"{folder}/labels-{len(rounds)}")
     smallest = labels.groupBy("rep").agg(F.min("node").alias("component"))
-    return labels.join(smallest, "rep").select("node", "component")
+    found = settle(labels.join(smallest, "rep").select("node", "component"))
+    remove_folder(spark, folder)
+    return found

@@ -123,6 +123,13 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 100 for i in range(100, 161)} | {i: 500 for i in range(500, 520)}
 
 
+def test_components_of_large_groups(spark):
+    star = spark.range(12_000).selectExpr("12000 - id as a", "20000 as b")
+    chain = spark.range(50_000).selectExpr("100000 + id as a", "100001 + id as b")
+    found = components.connected_components(star.union(chain))
+    assert {tuple(r) for r in found.groupBy("component").count().collect()} == {(1, 12_001), (100_000, 50_001)}
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(40, 16))
