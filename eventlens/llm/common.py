@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,21 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def open_shared(url: str, write: bool = False):
+    """A file in the shared work folder, opened by a task."""
+    system, path = pyarrow.fs.FileSystem.from_uri(url)
+    if write:
+        system.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        return system.open_output_stream(path, compression=None)
+    return system.open_input_file(path)
+
+
+def one_per_task(files: DataFrame, name: str) -> DataFrame:
+    """Deal a table of files, one row each and told apart by column ``name``, so
+    that every task gets one file."""
+    return files.repartitionByRange(max(files.count(), 1), name)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage, so lost
     executors cost a re-read instead of a recomputation."""
