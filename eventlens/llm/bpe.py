@@ -27,7 +27,7 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _CACHED_PIECES = 400_000
 
 
-def _byte_of_letter() -> dict[str, int]:
+def byte_of_letter() -> dict[str, int]:
     """Vocabulary files write each byte as one visible character: printable
     Latin-1 bytes as themselves, the others as characters from 256 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -40,7 +40,7 @@ class BytePairCodec:
 
     def __init__(self, file_text: str):
         content = json.loads(file_text)
-        letters, vocabulary = _byte_of_letter(), content["model"]["vocab"]
+        letters, vocabulary = byte_of_letter(), content["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
         self.strings = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
         for token, number in vocabulary.items():

@@ -76,11 +76,11 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder and read it back.  Unlike :func:`settle`, what
     Spark knows of its size then comes from the files, so a loop that joins its
     own earlier results does not pile up estimates."""
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -14,7 +14,9 @@ words (big-endian uint32).
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,16 +28,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eventlens.llm.bpe import byte_of_letter
 from eventlens.llm.common import (new_folder, one_per_task, open_shared, read_table, remove_folder, settle,
-                                  small_batches, text_bytes)
+                                  small_batches, store, text_bytes)
 from eventlens.llm.huffman import MAX_BITS, Code, code_lengths
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 19
 MAGIC = b"HUFFIDS1"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_200_000         # about 200 bytes each
 _LONG_WORD = 64
+#: How the usual vocabulary splits words.  Of these, plain words need no splitting.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_LETTER_OF_BYTE = {byte: letter for letter, byte in byte_of_letter().items()}
 
 
 class WordEncoder(dict):
@@ -47,19 +54,31 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(file_text)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.model = self.tokenizer.model
+        content = json.loads(file_text)
+        steps = [step.get("pattern", {}).get("Regex", step["type"])
+                 for part, inner in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))
+                 for step in (content[part] or {}).get(inner, [])]
+        self.knows_plain_words = steps == ["NFC", r"\s+", "Lowercase", _SPLIT, "ByteLevel"]
+        self.kind = "<u2" if max(self.tokenizer.get_vocab(with_added_tokens=True).values()) < 1 << 16 else "<u4"
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
+        text = word.decode("utf-8", "replace")
+        plain = self.knows_plain_words and _PLAIN_WORD.fullmatch(text)
+        if plain:                       # straight to the merges: a third of the time
+            ids = [token.id for part in plain.groups() if part for token in self.model.tokenize(
+                part.lower().encode().decode("latin-1").translate(_LETTER_OF_BYTE))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = np.array(ids, self.kind).tobytes()
         if len(word) <= _LONG_WORD:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
             self[word] = packed
         return packed
 
-    def encode(self, text: bytes, end: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) + end
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=2)
@@ -67,12 +86,32 @@ def _encoder(file_text: str) -> WordEncoder:
     return WordEncoder(file_text)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int
-             ) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Document ids and packed token ids, a few megabytes of text at a time."""
-    end = np.array([end_id], "<u4").tobytes()
+def encode_packed(texts: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+    """(doc_id, wide: whether an id takes four bytes instead of two, packed ids) of
+    every row of (doc_id, text)."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    with open(path, encoding="utf-8") as file:
+        content = texts.sparkSession.sparkContext.broadcast(file.read())    # one vocabulary file
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(content.value)
+        for batch in small_batches(batches):
+            packed = [encoder.encode(t) for t in text_bytes(batch.column(1))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([encoder.kind == "<u4"] * len(packed)), pa.array(packed, pa.binary())],
+                ["doc_id", "wide", "packed"])
+
+    return texts.mapInArrow(run, "doc_id long, wide boolean, packed binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(document ids, ids in each document, all their ids), each document with its end."""
     for batch in small_batches(batches):
-        yield batch.column(0).to_numpy(), [encoder.encode(t, end) for t in text_bytes(batch.column(1))]
+        kind = "<u4" if batch.column(1)[0].as_py() else "<u2"
+        packed = [x.as_py() for x in batch.column(2)]
+        sizes = np.array([len(p) for p in packed]) // np.dtype(kind).itemsize
+        ids = np.insert(np.frombuffer(b"".join(packed), kind).astype("<u4"), np.cumsum(sizes), end_id)
+        yield batch.column(0).to_numpy(), sizes + 1, ids
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str | None = None, end_id: int = END_ID,
@@ -87,62 +126,59 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str | None
     suit a vocabulary that treats white space as a word end and drops it.
     A repeated task leaves an unlisted file, never a wrong one.
     """
-    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    with open(path, encoding="utf-8") as file:
-        content = docs.sparkSession.sparkContext.broadcast(file.read())    # one vocabulary file
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    spark = docs.sparkSession
+    encoded = store(encode_packed(texts, vocabulary_path), f"{folder}/encoded", compression="zstd")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(content.value)
-        total = np.zeros(max(encoder.size, end_id + 1), np.int64)
-        for _, packed in _encoded(batches, encoder, end_id):
-            total += np.bincount(np.frombuffer(b"".join(packed), "<u4"), minlength=len(total))
+        total = np.zeros(1, np.int64)
+        for _, _, ids in _unpacked(batches, end_id):
+            found = np.bincount(ids, minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     # One row per vocabulary entry at most.
-    counted = texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
+    counted = encoded.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(1 + max((r["token"] for r in counted), default=0), np.int64)
     for r in counted:
         counts[r["token"]] = r["n"]
     lengths = code_lengths(counts, max_bits)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, code, url, written, file = _encoder(content.value), Code(lengths), "", 0, None
-        doc_ids: list[np.ndarray] = []
-        packed: list[bytes] = []
+        code, url, written, held, file = Code(lengths), "", 0, 0, None
+        waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-        def put_block() -> int:
-            ids = np.frombuffer(b"".join(packed), "<u4")
+        def put_block() -> None:
+            doc_ids, sizes, ids = (np.concatenate(parts) for parts in zip(*waiting))
             words, offsets = code.encode(ids)
-            for part in (np.array([len(packed), len(ids), len(offsets), len(words)], "<u4"),
-                         np.concatenate(doc_ids).astype("<i8"), np.array([len(p) // 4 for p in packed], "<u4"),
-                         offsets, words):
+            for part in (np.array([len(doc_ids), len(ids), len(offsets), len(words)], "<u4"),
+                         doc_ids.astype("<i8"), sizes.astype("<u4"), offsets, words):
                 file.write(part.tobytes())
-            doc_ids.clear()
-            packed.clear()
-            return len(ids)
+            waiting.clear()
 
-        held = 0
-        for ids, texts_ids in _encoded(batches, encoder, end_id):
+        for documents in _unpacked(batches, end_id):
             if file is None:
                 url = f"{folder}/{uuid.uuid4().hex}.ids"
                 file = open_shared(url, write=True)
                 file.write(MAGIC + np.array([len(lengths)], "<u4").tobytes() + lengths.tobytes())
-            doc_ids.append(ids)
-            packed += texts_ids
-            held += sum(map(len, texts_ids)) // 4
+            waiting.append(documents)
+            held += len(documents[2])
+            written += len(documents[2])
             if held >= block_ids:
-                written, held = written + put_block(), 0
-        if packed:
-            written += put_block()
+                put_block()
+                held = 0
+        if waiting:
+            put_block()
         if file is not None:
             file.close()
             yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "url": [url],
                                               "ids": [written]})
 
-    files = settle(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    files = settle(encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
                    .mapInArrow(write, "part long, url string, ids long"))
+    remove_folder(spark, f"{folder}/encoded")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)      # one row per file
     return files.select("part", "url", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("start"), "ids")
 

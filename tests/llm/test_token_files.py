@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 
 import numpy as np
@@ -69,6 +70,18 @@ def test_files_hold_what_the_tokenizer_gives(spark, scratch):
     assert token_files.read_token_files(nothing).count() == 0
 
 
+def test_words_alone_equal_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    assert encoder.knows_plain_words
+    rng = random.Random(6)
+    letters = "aeinrstAERSTßÀÉÖØÞàéöøþÿñçû.,;:!?'-0İŸœ×÷"
+    text = " ".join("".join(rng.choices(letters, k=rng.randint(1, 9))) + rng.choice(["", "", ".", "?!"])
+                    for _ in range(20_000))
+    ids = np.frombuffer(encoder.encode(text.encode()), encoder.kind).tolist()
+    assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_report_and_damaged_files(spark, scratch):
     frame(spark).write.parquet(f"{scratch}/documents.parquet")
     rows = {r.doc_id: r for r in token_files.token_file_report(spark, scratch).collect()}
