@@ -33,3 +33,10 @@ def tokens(df: DataFrame, line_col: str, token_col: str = "token",
     if stop_words:
         lowered = lowered.where(~F.col(token_col).isin(*stop_words))
     return lowered
+
+
+def token_set(line: Column | str, stop_words: tuple[str, ...] = STOP_WORDS) -> Column:
+    """The different tokens of a line, as :func:`tokens` splits it, in the order of
+    their code points."""
+    found = F.transform(F.split(F.col(line) if isinstance(line, str) else line, " ", -1), F.lower)
+    return F.array_sort(F.array_distinct(F.filter(found, lambda t: (t != "") & ~t.isin(*stop_words))))

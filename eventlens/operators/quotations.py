@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.running import with_running
 from eventlens.session import shared_work_dir
 
 QUOTATION_COLUMNS = ["id", "id_user", "price", "products", "created_at", "updated_at"]
@@ -193,3 +194,40 @@ def apply_requests(table: DataFrame, facts: DataFrame, base: int, first_seq: int
     posts = facts.where((F.col("method") == "POST") & F.col("valid"))
     inserted = inserted_rows(posts, base, first_seq).drop("request_seq")
     return updated.unionByName(inserted)
+
+
+def versions(table: DataFrame, facts: DataFrame, base: int, first_seq: int, chunk_rows: int = 4096) -> DataFrame:
+    """Every version each quotation had while the requests of :func:`request_facts`
+    were applied, with the time it was valid.
+
+    A PUT makes a new version if its body differs from that of the valid PUT before
+    it, or from the stored row.  Requests are compared in chunks of their order, so
+    that one quotation may take any share of them.
+    """
+    seq, chunk = F.col("request_seq"), F.expr(f"request_seq div {chunk_rows}")
+    columns = ["id", "request_seq", *BODY, "received_at"]
+    puts = facts.where((F.col("method") == "PUT") & F.col("valid") & F.col("alive")).select(*columns)
+    puts = with_running(puts, "id", chunk, seq, "before", F.struct(*BODY), how="last")
+    touched = table.join(puts.select("id").distinct(), "id", "left_semi").select("id", F.struct(*BODY).alias("stored"))
+    same = F.lit(True)
+    for c in BODY:
+        same = same & F.col(c).eqNullSafe(F.col(f"before.{c}"))
+    changes = (puts.join(touched, "id").withColumn("before", F.coalesce("before", "stored"))
+               .where(~same).select(*columns))
+    shared_work_dir(table.sparkSession)
+    changes = changes.checkpoint()
+    changes = with_running(changes, "id", chunk, seq, "earlier", F.lit(1), how="sum")
+    changes = with_running(changes, "id", -chunk, -seq, "valid_to", F.col("received_at"), how="last")
+    first = changes.groupBy("id").agg(F.min_by("received_at", "request_seq").alias("valid_to"))
+    stored = table.join(first, "id", "left").select(
+        "id", F.lit(1).cast("long").alias("version"), F.lit(None).cast("long").alias("request_seq"), *BODY,
+        F.col("updated_at").alias("valid_from"), "valid_to")
+    updated = changes.select("id", (F.col("earlier") + 2).cast("long").alias("version"), "request_seq", *BODY,
+                             F.col("received_at").alias("valid_from"), "valid_to")
+    removed = facts.where("removes").select("id", F.col("received_at").alias("removed_at"))
+    known = stored.union(updated).join(removed, "id", "left").select(
+        "id", "version", "request_seq", *BODY, "valid_from", F.coalesce("valid_to", "removed_at").alias("valid_to"),
+        (F.col("valid_to").isNull() & F.col("removed_at").isNotNull()).alias("deleted"))
+    posts = inserted_rows(facts.where((F.col("method") == "POST") & F.col("valid")), base, first_seq)
+    return known.union(posts.select(
+        "id", F.lit(1).cast("long"), "request_seq", *BODY, "created_at", F.lit(None).cast("timestamp"), F.lit(False)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.quotations import (QUOTATION_COLUMNS, apply_requests, apply_updates,
                                             inserted_rows, next_id_offset, present_targets,
                                             request_facts, request_statuses, valid_requests,
-                                            with_validation)
+                                            versions, with_validation)
 from eventlens.session import ensure_utc, shared_work_dir
 from eventlens.sources.tables import read_table
 
@@ -76,6 +76,13 @@ def missing_delete_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return dels.join(table.select("id"), "id", "left_anti").select("request_seq", "id")
 
 
+def quotation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version each quotation has had while the batch is applied, with the time
+    it was valid, for audits and price disputes."""
+    table, requests = _inputs(spark, data_dir)
+    return versions(table, request_facts(table, requests), *next_id_offset(table, requests))
+
+
 def quotation_request_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status the service returns for each request of the batch."""
     table, requests = _inputs(spark, data_dir)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import decode_utf8, tokens
+from eventlens.functions.text import decode_utf8, token_set, tokens
 from eventlens.functions.timefn import window_end_millis
 from eventlens.operators.ranking import top_k_per_group
+from eventlens.operators.running import with_stretches
 from eventlens.operators.windows import tumbling_count
-from eventlens.session import ensure_utc
+from eventlens.session import ensure_utc, shared_work_dir
 from eventlens.sources.tables import read_table
 
 COUNT_WINDOW = "10 seconds"
@@ -85,8 +86,46 @@ def approx_top_search_terms(spark: SparkSession, data_dir: str, k: int = 10,
     return top.select("window_end", "term", "approx_count", "term_rank")
 
 
+def related_searches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every term the ``k`` terms most often searched together with it.
+
+    Searches with the same terms are counted together first, so frequent queries
+    cost one row each; pairs are then counted by pair, never per popular term."""
+    ensure_utc(spark)
+    lines = decoded_lines(read_table(spark, data_dir, "search_lines"))
+    searches = (lines.select(token_set("line").alias("terms")).where(F.size("terms") > 0)
+                .groupBy("terms").agg(F.count(F.lit(1)).alias("n")))
+    shared_work_dir(spark)
+    searches = searches.checkpoint()
+    pairs = (searches.select("terms", "n", F.explode("terms").alias("term"))
+             .select("term", "n", F.explode("terms").alias("related_term")).where("term <> related_term")
+             .groupBy("term", "related_term").agg(F.sum("n").alias("pair_count")))
+    best = top_k_per_group(pairs, "term", [F.desc("pair_count"), F.asc("related_term")], k,
+                           rank_col="term_rank", salt_col="related_term")
+    totals = (searches.select(F.explode("terms").alias("term"), "n").groupBy("term")
+              .agg(F.sum("n").alias("term_count")))
+    return best.join(totals, "term").select("term", "related_term", "pair_count", "term_count", "term_rank")
+
+
 # --- request log -----------------------------------------------------------
 
+def client_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> DataFrame:
+    """Each client address's requests as sessions that end after ``gap_s`` seconds of
+    silence, with their number and the most in one 10-second window.
+
+    Requests are counted per window first, so a flooding client leaves one row every
+    10 seconds.  ``gap_s`` must therefore not be shorter than a window."""
+    if gap_s < 10:
+        raise ValueError("gap_s must be at least 10 seconds")
+    ensure_utc(spark)
+    toks = line_tokens(read_table(spark, data_dir, "request_lines"), "ip")
+    counts = toks.groupBy("ip", F.window("arrival_time", COUNT_WINDOW)).agg(
+        F.min("arrival_time").alias("first"), F.max("arrival_time").alias("last"), F.count(F.lit(1)).alias("n"))
+    placed = with_stretches(counts, "ip", "first", "last", gap_s, split_at_gap=True)
+    return placed.groupBy("ip", F.col("stretch_start").alias("session_start")).agg(
+        F.max("last").alias("session_end"), F.sum("n").alias("requests"), F.max("n").alias("peak_frequency"))
+
+
 def request_rates(spark: SparkSession, data_dir: str, size: str = COUNT_WINDOW) -> DataFrame:
     """Requests per client address and 10-second window, with JSON payloads."""
     ensure_utc(spark)

@@ -80,9 +80,9 @@ def _params(pairs: list[str]) -> dict:
 
 def batch_jobs() -> dict:
     """Batch jobs by name, each a function of ``(spark, data_dir, **params)``."""
-    from eventlens.plans import billing, fares, models, quotations, rides, searches, telemetry
+    from eventlens.plans import billing, fares, models, quotations, rides, searches, telemetry, topics
     found = {}
-    for module in (rides, fares, telemetry, searches, billing, quotations, models):
+    for module in (rides, fares, telemetry, searches, billing, quotations, models, topics):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \

@@ -1,5 +1,6 @@
 """Quotation jobs against a one-request-at-a-time model of the service."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -106,3 +107,38 @@ def test_insert(spark, case):
         assert _key(got[seq]) == _key(table[nid])
         assert got[seq]["id"] > 0 and got[seq]["id"] not in taken
     assert len({r["id"] for r in got.values()}) == len(got)
+
+
+def versions_of(data_dir):
+    """Every version made by applying requests one by one: {(id, version): row};
+    created rows go by their request."""
+    table = {r["id"]: r for r in pq.read_table(os.path.join(data_dir, "quotations.parquet")).to_pylist()}
+    found = {i: [[None, r["id_user"], r["price"], r["products"], r["updated_at"], None, False]] for i, r in table.items()}
+    for r in sorted(pq.read_table(os.path.join(data_dir, "quotation_requests.parquet")).to_pylist(),
+                    key=lambda r: r["request_seq"]):
+        body, valid = [r["id_user"], r["price"], r["products"]], r["price"] is not None and not _blank(r["products"])
+        if r["method"] == "POST" and valid:
+            found["new", r["request_seq"]] = [[r["request_seq"], *body, r["received_at"], None, False]]
+        elif r["id"] in table and r["method"] == "DELETE":
+            found[r["id"]][-1][5:] = [r["received_at"], True]
+            del table[r["id"]]
+        elif r["id"] in table and r["method"] == "PUT" and valid and found[r["id"]][-1][1:4] != body:
+            found[r["id"]][-1][5] = r["received_at"]
+            found[r["id"]].append([r["request_seq"], *body, r["received_at"], None, False])
+    return {(i, n + 1): tuple(row) for i, rows in found.items() for n, row in enumerate(rows)}
+
+
+@pytest.mark.parametrize("chunk_rows", [7, 4096])
+def test_history(spark, case, chunk_rows):
+    from eventlens.operators.quotations import next_id_offset, request_facts, versions
+
+    d, (_, _, _, taken) = case
+    table, requests = (spark.read.parquet(os.path.join(d, f"{t}.parquet")) for t in ("quotations", "quotation_requests"))
+    rows = versions(table, request_facts(table, requests), *next_id_offset(table, requests), chunk_rows).collect()
+    utc = lambda t: t and t.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    got = {(r.id if r.id in taken else ("new", r.request_seq), r.version):
+           (*r[2:6], utc(r.valid_from), utc(r.valid_to), r.deleted) for r in rows}
+    want = {k: (*v[:4], utc(v[4]), utc(v[5]), v[6]) for k, v in versions_of(d).items()}
+    assert len(rows) == len(got) and got == want
+    final = {r.id: (r.id_user, r.price, r.products) for r in rows if r.valid_to is None}
+    assert final == {r.id: (r.id_user, r.price, r.products) for r in Q.quotation_requests_apply(spark, d).collect()}

@@ -8,6 +8,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.plans import searches
 
@@ -47,3 +48,47 @@ def test_decoded_lines_match_python_decoding(spark, data_root):
     got = sorted((r.topic_partition, r.topic_offset, r.line)
                  for r in searches.decode_search_lines(spark, d).collect())
     assert got == want
+
+
+def lines_of(path):
+    """(arrival in microseconds, tokens) of every record with a value."""
+    for r in pq.read_table(path).to_pylist():
+        if r["value"] is not None:
+            yield (r["arrival_time"] - EPOCH) // dt.timedelta(microseconds=1), [
+                t.lower() for t in r["value"].decode("utf-8", "replace").split(" ")
+                if t and t.lower() not in ("a", "an", "the")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_related_searches(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    together, alone = collections.defaultdict(collections.Counter), collections.Counter()
+    for _, found in lines_of(os.path.join(d, "search_lines.parquet")):
+        for term in set(found):
+            alone[term] += 1
+            together[term].update(set(found) - {term})
+    want = {(term, other, n, alone[term], rank + 1) for term, counts in together.items()
+            for rank, (other, n) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:10])}
+    rows = searches.related_searches(spark, d).collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_client_sessions(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    requests = collections.defaultdict(list)
+    for us, found in lines_of(os.path.join(d, "request_lines.parquet")):
+        for ip in found:
+            requests[ip].append(us)
+    want = set()
+    for ip, times in requests.items():
+        session = []
+        for us in [*sorted(times), float("inf")]:
+            if session and us - session[-1] >= 1800 * 10**6:
+                want.add((ip, session[0], session[-1], len(session),
+                          max(collections.Counter(t // 10**7 for t in session).values())))
+                session = []
+            session.append(us)
+    micros = [F.unix_micros(c).alias(c) for c in ("session_start", "session_end")]
+    rows = searches.client_sessions(spark, d).select("ip", *micros, "requests", "peak_frequency").collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
