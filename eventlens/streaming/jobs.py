@@ -16,22 +16,24 @@ of them).  ``once=True`` processes everything available and stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.functions.codecs import billing_json
 from eventlens.functions.geo import DEFAULT_GRID, CityGrid
+from eventlens.functions.timefn import ride_event_time
 from eventlens.plans import billing as billing_plans
 from eventlens.plans import rides as ride_plans
 from eventlens.plans import searches as search_plans
 from eventlens.plans import telemetry as telemetry_plans
+from eventlens.plans import topics as topic_plans
 from eventlens.schemas import RIDE_EVENTS, RIDE_FARES
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table_stream
 from eventlens.sources.topics import read_topic_stream
-from eventlens.streaming import pairing
+from eventlens.streaming import pairing, states
 from eventlens.streaming.sinks import to_table, to_tables, to_topic
 
 RIDE_DISORDER = "60 seconds"
@@ -49,6 +51,19 @@ def _records(spark: SparkSession, path: str, files: int) -> DataFrame:
     return read_topic_stream(spark, path, files)
 
 
+def _as_text(kinds: dict[str, str]) -> Column:
+    """A row's columns as one JSON object, for state functions; times as
+    microseconds, which its writer would cut."""
+    return F.to_json(F.struct(*[(F.unix_micros(c) if kind == "timestamp" else F.col(c)).alias(c)
+                                for c, kind in kinds.items()]))
+
+
+def _as_columns(column: str, kinds: dict[str, str]) -> list[Column]:
+    schema = ", ".join(f"{c} {'long' if kind == 'timestamp' else kind}" for c, kind in kinds.items())
+    row = F.from_json(column, schema)
+    return [(F.timestamp_micros(row[c]) if kind == "timestamp" else row[c]).alias(c) for c, kind in kinds.items()]
+
+
 # --- rides -------------------------------------------------------------------
 
 def start_ride_cleansing(spark, input_path, output_path, checkpoint, *, once=False,
@@ -96,26 +111,28 @@ def start_popular_places_from_topic(spark, topic_path, output_path, checkpoint,
 
 
 def start_long_rides(spark, input_path, output_path, checkpoint, *, once=False,
-                     files_per_batch=1000, wait="2 hours", disorder=RIDE_DISORDER,
+                     files_per_batch=1000, wait_s=7200, remember_s=86_400, disorder=RIDE_DISORDER,
                      grid: CityGrid = DEFAULT_GRID) -> StreamingQuery:
-    """START events with no END within ``wait``, emitted once the watermark
-    passes start + wait.  A stream-stream left outer join keeps each START
-    until then.  The rides already alerted on stay in the state, so a START that
-    is sent again, however late, gives no second alert."""
+    """Rides without an END within ``wait_s`` of their first START, emitted once event
+    time has passed that point.
+
+    Each ride's first START to arrive is kept in state and decides.  A decided ride is
+    remembered for ``remember_s`` more seconds, so that a START sent again gives no
+    second alert.  Late rows still count: each event comes with a tick that moves the
+    stream's clock, while the event itself has no time by which Spark could drop it."""
     rides = ride_plans.cleanse(_rides(spark, input_path, files_per_batch), grid)
-    cols = ["ride_id", "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat",
-            "taxi_id", "driver_id", "passenger_cnt"]
-    starts = (rides.where(F.col("is_start")).select(*cols)
-              .withWatermark("start_time", disorder))
-    ends = (rides.where(~F.col("is_start"))
-            .select(F.col("ride_id").alias("e_ride_id"), F.col("end_time").alias("e_end_time"))
-            .withWatermark("e_end_time", disorder))
-    cond = (F.col("ride_id") == F.col("e_ride_id")) & \
-        (F.col("e_end_time") >= F.col("start_time")) & \
-        (F.col("e_end_time") <= F.col("start_time") + F.expr(f"INTERVAL {wait}"))
-    alerts = (starts.join(ends, cond, "leftOuter").where(F.col("e_ride_id").isNull()).select(*cols)
-              .dropDuplicates(["ride_id"]))
-    return to_table(alerts, output_path, checkpoint, once=once, name="long_rides")
+    row = {"start_time": "timestamp", "end_time": "timestamp", "start_lon": "float", "start_lat": "float",
+           "end_lon": "float", "end_lat": "float", "taxi_id": "long", "driver_id": "long", "passenger_cnt": "smallint"}
+    events = (rides.withColumn("tick", F.explode(F.array(F.lit(False), F.lit(True))))
+              .withColumn("clock", F.when(F.col("tick"), ride_event_time())).withWatermark("clock", disorder)
+              .select("ride_id", "is_start", "tick", "clock", F.unix_micros("arrival_time").alias("arrival"),
+                      F.unix_micros(ride_event_time()).alias("at"), F.when(~F.col("tick"), _as_text(row)).alias("row")))
+    states.ship_to_workers()
+    alerts = events.groupBy("ride_id").applyInPandasWithState(
+        states.long_ride_alerts(wait_s * 1_000_000, remember_s * 1_000_000), states.RIDE, states.RIDE_STATE,
+        "append", GroupStateTimeout.EventTimeTimeout)
+    return to_table(alerts.select("ride_id", *_as_columns("row", row)), output_path, checkpoint, once=once,
+                    name="long_rides")
 
 
 # --- fares -------------------------------------------------------------------
@@ -149,26 +166,15 @@ def start_enriched_rides(spark, rides_path, fares_path, output_path, checkpoint,
             "end_lon": "float", "end_lat": "float", "taxi_id": "long", "driver_id": "long"}
     fare = {"fare_time": "timestamp", "payment_type": "string", "tip": "float", "tolls": "float",
             "total_fare": "float"}
-
-    def as_text(kinds):
-        """One JSON object; times as microseconds, which its writer would cut."""
-        return F.to_json(F.struct(*[(F.unix_micros(c) if kind == "timestamp" else F.col(c)).alias(c)
-                                    for c, kind in kinds.items()]))
-
-    def as_columns(column, kinds):
-        schema = ", ".join(f"{c} {'long' if kind == 'timestamp' else kind}" for c, kind in kinds.items())
-        row = F.from_json(column, schema)
-        return [(F.timestamp_micros(row[c]) if kind == "timestamp" else row[c]).alias(c) for c, kind in kinds.items()]
-
     r = ends.select("ride_id", "arrival_time", F.lit(0).alias("side"), F.col("end_time").alias("t"),
-                    as_text(ride).alias("row"))
+                    _as_text(ride).alias("row"))
     f = (fares.withColumnRenamed("event_time", "fare_time")
          .select("ride_id", "arrival_time", F.lit(1).alias("side"), F.col("fare_time").alias("t"),
-                 as_text(fare).alias("row")))
+                 _as_text(fare).alias("row")))
     pairing.ship_to_workers()
     pairs = (r.unionByName(f).groupBy("ride_id").applyInPandasWithState(
         pairing.pair_slot, pairing.PAIR, pairing.SLOT, "append", GroupStateTimeout.NoTimeout)
-        .select("ride_id", *as_columns("ride", ride), *as_columns("fare", fare)))
+        .select("ride_id", *_as_columns("ride", ride), *_as_columns("fare", fare)))
     return to_table(pairs, output_path, checkpoint, once=once, name="enriched_rides")
 
 
@@ -216,16 +222,21 @@ def start_ingest_telemetry(spark, topic_path, readings_out, quarantine_out, chec
         checkpoint, once=once, name="ingest_telemetry")
 
 
-def start_sensor_alerts(spark, topic_path, alerts_topic, checkpoint, *, once=False,
+def start_sensor_alerts(spark, topic_path, alerts_topic, quarantine_out, checkpoint, *, once=False,
                         files_per_batch=1000, threshold=telemetry_plans.ALERT_MEAN,
                         size="5 seconds", disorder=SENSOR_DISORDER,
-                        mode="append") -> StreamingQuery:
+                        mode="append") -> list[StreamingQuery]:
     """5-second window means at or above ``threshold``, published as CSV
-    lines to an output topic once each window closes."""
-    readings = telemetry_plans.readings_of(_records(spark, topic_path, files_per_batch))
+    lines to an output topic once each window closes.  A second query writes bad
+    frames, with the reason, to ``quarantine_out``."""
+    records = _records(spark, topic_path, files_per_batch)
+    readings = telemetry_plans.readings_of(records)
+    bad = telemetry_plans.decode_frames(records).where(F.col("reason").isNotNull()).select(
+        "topic_partition", "topic_offset", "arrival_time", F.col("raw_value").alias("value"), "reason")
     means = telemetry_plans.window_means(readings.withWatermark("event_time", disorder), size)
     alerts = telemetry_plans.alerts_of(means, threshold)
-    return to_topic(alerts, "payload", alerts_topic, checkpoint, mode=mode, once=once, name="sensor_alerts")
+    return [to_topic(alerts, "payload", alerts_topic, checkpoint, mode=mode, once=once, name="sensor_alerts"),
+            to_table(bad, quarantine_out, f"{checkpoint}_quarantine", once=once, name="sensor_alerts_quarantine")]
 
 
 def start_dedupe_sensor_readings(spark, topic_path, output_path, checkpoint, *, once=False,
@@ -287,6 +298,48 @@ def start_request_flood_alerts(spark, topic_path, output_path, checkpoint, *, on
                     once=once, name="request_flood_alerts")
 
 
+def start_client_sessions(spark, topic_path, output_path, checkpoint, *, once=False, files_per_batch=1000,
+                          gap_s=1800, disorder=ARRIVAL_DISORDER) -> StreamingQuery:
+    """Each client's sessions, once they can no longer grow."""
+    toks = search_plans.line_tokens(_records(spark, topic_path, files_per_batch), "ip")
+    events = toks.withWatermark("arrival_time", disorder).select("ip", "arrival_time",
+                                                                 F.unix_micros("arrival_time").alias("at"))
+    states.ship_to_workers()
+    sessions = events.groupBy("ip").applyInPandasWithState(
+        states.follow_sessions(gap_s * 1_000_000, 10_000_000), states.SESSION, states.SESSION_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return to_table(sessions, output_path, checkpoint, once=once, name="client_sessions")
+
+
+def start_topic_activity(spark, topics_path, output_topic, checkpoint, *, once=False, files_per_batch=1000,
+                         names=",".join(topic_plans.TOPICS), disorder="10 minutes") -> StreamingQuery:
+    """Every topic's minutes as JSON lines, published when the clock has passed them,
+    also when the topic has fallen silent.
+
+    ``topics_path`` holds the topics by name (a folder, or ``kafka://brokers``).  Tasks
+    add up their records before the topic's state sees them.  With ``once`` the
+    newest minutes stay open until the next run."""
+    facts = None
+    for name in names.split(","):
+        records = topic_plans.record_facts(_records(spark, f"{topics_path.rstrip('/')}/{name}", files_per_batch), name)
+        records = records.withWatermark("arrival_time", disorder)
+        facts = records if facts is None else facts.union(records)
+    record = ["topic", "topic_partition", "topic_offset", "arrival_time"]       # copies agree in all of these
+    states.ship_to_workers()
+    minutes = (facts.dropDuplicates(record).select("topic", "window_end", "unreadable", F.col("bytes").alias("value_bytes"))
+               .mapInPandas(states.add_up_minutes, "topic string, window_end long, records long, unreadable long, value_bytes long")
+               .groupBy("topic").applyInPandasWithState(states.close_minutes, states.ACTIVITY, states.ACTIVITY_STATE,
+                                                        "append", GroupStateTimeout.ProcessingTimeTimeout))
+    payload = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("payload")
+    if once:                # else Spark would go on for as long as any minute is open
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        return to_topic(minutes.select(payload), "payload", output_topic, checkpoint, once=once, name="topic_activity")
+    finally:
+        if once:
+            spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+
+
 # --- billing -----------------------------------------------------------------
 
 def start_ingest_billing(spark, topic_path, events_out, quarantine_out, checkpoint, *,
@@ -307,12 +360,21 @@ def start_export_billing(spark, topic_path, output_topic, checkpoint, *, once=Fa
     return to_topic(payloads, "payload", output_topic, checkpoint, once=once, name="export_billing")
 
 
+def _plausible() -> Column:
+    """Whether a billing event's time is one that may move the stream's clock: not
+    before 1970 and at most a day ahead of its arrival."""
+    return F.col("event_time").between(0, F.unix_millis("arrival_time") + 86_400_000)
+
+
 def start_dedupe_billing_events(spark, topic_path, output_path, checkpoint, *, once=False,
-                                files_per_batch=1000) -> StreamingQuery:
-    """Distinct (event_time, fraud) events.  Event times are whatever the sender
-    wrote, so they cannot expire the state: each distinct event stays in it."""
+                                files_per_batch=1000, disorder="1 hour") -> StreamingQuery:
+    """Distinct (event_time, fraud) events, each forgotten once event time has moved
+    ``disorder`` past it.  An event with an implausible time goes by its arrival, since
+    its own time would make the stream forget all others."""
     valid = billing_plans.valid_billing(_records(spark, topic_path, files_per_batch))
-    distinct = valid.select("event_time", "fraud").dropDuplicates(["event_time", "fraud"])
+    moment = F.when(_plausible(), F.timestamp_millis("event_time")).otherwise(F.col("arrival_time"))
+    distinct = (valid.withColumn("_t", moment).withWatermark("_t", disorder)
+                .dropDuplicatesWithinWatermark(["event_time", "fraud"]).select("event_time", "fraud"))
     return to_table(distinct, output_path, checkpoint, once=once, name="dedupe_billing_events")
 
 
@@ -346,8 +408,7 @@ def start_billing_fraud_rate(spark, topic_path, output_path, checkpoint, *, once
     Events more than a day ahead of their arrival, or before 1970, would close
     every later hour; a second query writes them to ``<output>_implausible``."""
     valid = billing_plans.valid_billing(_records(spark, topic_path, files_per_batch))
-    plausible = F.col("event_time").between(0, F.unix_millis("arrival_time") + 86_400_000)
-    timed = (valid.where(plausible).withColumn("_t", F.timestamp_millis("event_time"))
+    timed = (valid.where(_plausible()).withColumn("_t", F.timestamp_millis("event_time"))
              .withWatermark("_t", disorder))
     counted = (timed.groupBy(F.window("_t", size))
                .agg(F.count(F.lit(1)).alias("events"),
@@ -356,7 +417,7 @@ def start_billing_fraud_rate(spark, topic_path, output_path, checkpoint, *, once
                        "fraud_events",
                        (F.col("fraud_events") / F.col("events")).cast("double").alias("fraud_share")))
     return [to_table(counted, output_path, checkpoint, once=once, name="billing_fraud_rate"),
-            to_table(valid.where(~plausible), f"{output_path}_implausible", f"{checkpoint}_implausible",
+            to_table(valid.where(~_plausible()), f"{output_path}_implausible", f"{checkpoint}_implausible",
                      once=once, name="billing_fraud_rate_implausible")]
 
 

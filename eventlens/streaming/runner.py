@@ -28,6 +28,9 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+import time
+
+from pyspark.errors import AnalysisException
 
 from eventlens.session import build_session
 from eventlens.streaming import jobs
@@ -45,11 +48,13 @@ STREAMS = {
     "fare_reconciliation": (jobs.start_fare_reconciliation,
                             ["input", "fares", "output", "second_output", "checkpoint"]),
     "ingest_telemetry": (jobs.start_ingest_telemetry, ["input", "output", "second_output", "checkpoint"]),
-    "sensor_alerts": (jobs.start_sensor_alerts, ["input", "output", "checkpoint"]),
+    "sensor_alerts": (jobs.start_sensor_alerts, ["input", "output", "second_output", "checkpoint"]),
     "dedupe_sensor_readings": (jobs.start_dedupe_sensor_readings, ["input", "output", "checkpoint"]),
     "decode_search_lines": (jobs.start_decode_search_lines, ["input", "output", "checkpoint"]),
     "trending_searches": (jobs.start_trending_searches, ["input", "output", "checkpoint"]),
     "request_rates": (jobs.start_request_rates, ["input", "output", "checkpoint"]),
+    "client_sessions": (jobs.start_client_sessions, ["input", "output", "checkpoint"]),
+    "topic_activity": (jobs.start_topic_activity, ["input", "output", "checkpoint"]),
     "request_flood_alerts": (jobs.start_request_flood_alerts, ["input", "output", "checkpoint"]),
     "ingest_billing": (jobs.start_ingest_billing, ["input", "output", "second_output", "checkpoint"]),
     "export_billing": (jobs.start_export_billing, ["input", "output", "checkpoint"]),
@@ -78,6 +83,19 @@ def _params(pairs: list[str]) -> dict:
     return out
 
 
+def _first_schema(spark, path: str, queries: list):
+    """The output table's schema once something has been written; None if the
+    queries end without writing anything."""
+    while True:
+        running = any(query.isActive for query in queries)
+        try:
+            return spark.read.parquet(path).schema
+        except AnalysisException:
+            if not running:
+                return None
+        time.sleep(1)
+
+
 def batch_jobs() -> dict:
     """Batch jobs by name, each a function of ``(spark, data_dir, **params)``."""
     from eventlens.plans import billing, fares, models, quotations, rides, searches, telemetry, topics
@@ -142,9 +160,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.console:
         from eventlens.sources.tables import read_table_stream
         from eventlens.streaming.sinks import to_console
-        written = spark.read.parquet(args.output).schema
-        queries.append(to_console(read_table_stream(spark, args.output, written, 10),
-                                  f"{args.checkpoint.rstrip('/')}_console", once=args.once))
+        written = _first_schema(spark, args.output, queries)
+        if written:
+            queries.append(to_console(read_table_stream(spark, args.output, written, 10),
+                                      f"{args.checkpoint.rstrip('/')}_console", once=args.once))
     for query in queries:
         query.awaitTermination()
     return 0

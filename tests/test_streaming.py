@@ -8,6 +8,7 @@ import time
 from functools import partial
 
 from eventlens.schemas import RIDE_EVENTS, RIDE_FARES, TOPIC_RECORDS
+from eventlens.sources.topics import read_topic
 from eventlens.streaming import jobs
 from tests.compare import spark_rows
 
@@ -115,9 +116,10 @@ def test_sensor_alerts_publish_csv_lines(spark, scratch):
         return (0, offset, at(offset), payload.encode())
     land(spark, [frame(0, "5-3-2024_0:0:0", 44), frame(1, "5-3-2024_0:0:4", 46),
                  frame(2, "5-3-2024_0:0:5", 10)], TOPIC_RECORDS, src)
-    land(spark, [frame(3, "6-3-2024_0:0:0", 1)], TOPIC_RECORDS, src)
-    run(jobs.start_sensor_alerts(spark, src, topic, chk, once=True))
-    run(jobs.start_sensor_alerts(spark, src, topic, chk, once=True))
+    land(spark, [frame(3, "6-3-2024_0:0:0", 1), frame(4, "31-2-2024_0:0:0", 99)], TOPIC_RECORDS, src)
+    run(jobs.start_sensor_alerts(spark, src, topic, f"{scratch}/bad", chk, once=True))
+    run(jobs.start_sensor_alerts(spark, src, topic, f"{scratch}/bad", chk, once=True))
+    assert [r.topic_offset for r in rows_of(spark, f"{scratch}/bad") if r.reason] == [4]
     lines = [bytes(r.value).decode() for r in rows_of(spark, topic)]
     assert lines == ["2024-03-05 00:00:05,H,45.0"]
 
@@ -304,3 +306,71 @@ def test_odd_billing_times_cost_no_other_event(spark, scratch):
         run(jobs.start_billing_fraud_rate(spark, f"{scratch}/in", f"{scratch}/rate", f"{scratch}/c2", once=True))
     assert sorted(r.event_time for r in rows_of(spark, f"{scratch}/once")) == [ms, ms + 1, ms + 2, ms * 1000, ms * 10**6]
     assert len(rows_of(spark, f"{scratch}/rate_implausible")) == 2
+
+
+def test_long_rides_decide_on_the_first_start(spark, scratch):
+    """A START sent again with a later time, one that arrives hours late, and one sent
+    again after the alert: the same rides as in batch, each once."""
+    from eventlens.plans import rides
+
+    src, out, chk = (f"{scratch}/{name}" for name in ("ride_events.parquet", "out", "chk"))
+    parts = [[ride(1, True, at(0), at(180), at(0)), ride(1, False, at(0), at(180), at(180)),
+              ride(2, True, at(0), at(9000), at(0))],
+             [ride(1, True, at(300), at(180), at(300))],
+             [ride(8, True, at(20_000), at(20_060), at(20_000)), ride(8, False, at(20_000), at(20_060), at(20_060))],
+             [ride(2, True, at(600), at(9000), at(20_100)), ride(3, True, at(60), at(9000), at(20_100))],
+             [ride(9, True, FAR, FAR, FAR), ride(9, False, FAR, FAR, FAR)]]
+    for rows in parts:
+        land(spark, rows, RIDE_EVENTS, src)
+        run(jobs.start_long_rides(spark, src, out, chk, once=True))
+    run(jobs.start_long_rides(spark, src, out, chk, once=True))
+    assert sorted(map(tuple, rows_of(spark, out))) == sorted(map(tuple, rides.long_rides(spark, scratch).collect()))
+    assert sorted(r.ride_id for r in rows_of(spark, out)) == [2, 3]
+
+
+def test_billing_events_are_forgotten(spark, scratch):
+    for number in range(4):
+        value = b'{"timestamp":%d,"fraud":0}' % int(at(number * 86_400).timestamp() * 1000)
+        land(spark, [(0, number, at(number * 86_400), value)], TOPIC_RECORDS, f"{scratch}/in")
+        query = jobs.start_dedupe_billing_events(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk", once=True)
+        run(query)
+    assert len(rows_of(spark, f"{scratch}/out")) == 4
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
+
+
+def test_client_sessions_come_out_once(spark, scratch):
+    src, out, chk = (f"{scratch}/{name}" for name in ("in", "out", "chk"))
+    parts = [[(0, b"1.1.1.1 A"), (3, b"1.1.1.1"), (9, b"2.2.2.2"), (11, b"1.1.1.1")], [(1800, b"1.1.1.1"), (1809, b"2.2.2.2")],
+             [(3700, b"1.1.1.1"), (3701, b"1.1.1.1")], [(90_000, b"9.9.9.9")]]
+    for number, rows in enumerate(parts):
+        land(spark, [(number, i, at(s), v) for i, (s, v) in enumerate(rows)], TOPIC_RECORDS, src)
+        run(jobs.start_client_sessions(spark, src, out, chk, once=True))
+    run(jobs.start_client_sessions(spark, src, out, chk, once=True))
+    seconds = lambda t: (t.replace(tzinfo=UTC) - T0).total_seconds()
+    assert sorted((r.ip, seconds(r.session_start), seconds(r.session_end), r.requests, r.peak_frequency)
+                  for r in rows_of(spark, out)) == [
+        ("1.1.1.1", 0, 1800, 4, 2), ("1.1.1.1", 3700, 3701, 2, 2), ("2.2.2.2", 9, 9, 1, 1), ("2.2.2.2", 1809, 1809, 1, 1)]
+
+
+def test_silent_topics_still_close_their_last_minute(spark, scratch):
+    out, chk = f"{scratch}/out", f"{scratch}/chk"
+    for topic, rows in {"a": [(0, 1, at(5), b"x"), (0, 1, at(5), b"x"), (0, 2, at(59), None), (0, 3, at(200), b"\xff")],
+                        "b": [(0, 1, at(5), b"")]}.items():
+        land(spark, rows, TOPIC_RECORDS, f"{scratch}/topics/{topic}")
+
+    def published():
+        return sorted(tuple(json.loads(bytes(r.value)).values()) for r in read_topic(spark, out).collect())
+
+    base = int(T0.timestamp() * 1000)
+    for _ in range(2):                                   # a restart repeats nothing
+        spark.conf.set("eventlens.trigger.interval", "1 second")
+        query = jobs.start_topic_activity(spark, f"{scratch}/topics", out, chk, names="a,b")
+        spark.conf.unset("eventlens.trigger.interval")
+        for _ in range(60):
+            time.sleep(1)
+            if query.exception() or (os.path.exists(out) and len(published()) == 3):
+                break
+        time.sleep(3)
+        query.stop()
+        assert published() == [("a", base + 60_000, 2, 1, 1, None), ("a", base + 240_000, 1, 1, 1, 2),
+                               ("b", base + 60_000, 1, 0, 0, None)]
