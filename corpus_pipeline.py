@@ -40,10 +40,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat each document as often as the source mix takes it."""
-    copies = mixing.mix_copies(docs).select("doc_id", "copies").where("copies > 0")
-    return (docs.join(copies, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    copies = (mixing.mix_copies(docs).where("copies > 0")
+              .select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies")))))
+    return (docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id") == F.col("taken_id"))
+            .select("doc.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -63,16 +63,16 @@ def detect(line: bytes) -> list[Detection]:
         furthest.append((d.start, d.end, d.rank))
     # Equal spans are sorted by rank, so the winner always comes first; a wider
     # span that ranks lower gives way to the higher-ranked one inside it.
-    return [d for d in kept if not any(o.rank < d.rank and d.start <= o.start and o.end <= d.end
-                                       for o in _overlapping(kept, d))]
+    return [d for i, d in enumerate(kept) if not any(o.rank < d.rank and o.end <= d.end
+                                                     for o in _starting_inside(kept, i))]
 
 
-def _overlapping(kept: list[Detection], d: Detection) -> Iterator[Detection]:
-    at = kept.index(d)
-    for o in kept[at + 1:]:
-        if o.start >= d.end:
+def _starting_inside(kept: list[Detection], i: int) -> Iterator[Detection]:
+    """The detections after number ``i`` that start before it ends."""
+    for j in range(i + 1, len(kept)):
+        if kept[j].start >= kept[i].end:
             return
-        yield o
+        yield kept[j]
 
 
 def scan_text(text: bytes) -> dict:

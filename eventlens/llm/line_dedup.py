@@ -103,17 +103,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                    .agg(F.sort_array(F.collect_set("at")).alias("drop_at")))
     remove_folder(spark, folder)
 
-    rest = docs.drop("n_lines", "n_dropped")
-    joined = rest.join(drops, rest[id_col] == drops["drop_id"], "left")
-    lines, at = lines_of(rest[text_col]), F.col("drop_at")
+    # As one struct, so that no column of ``docs`` can share a name with those below.
+    rest, doc = docs.drop("n_lines", "n_dropped"), F.col("doc")
+    joined = rest.select(F.struct("*").alias("doc")).join(drops, doc[id_col] == F.col("drop_id"), "left")
+    lines, at = lines_of(doc[text_col]), F.col("drop_at")
     # What lies between dropped lines is copied in whole slices, in linear time.
     starts = F.concat(F.array(F.lit(0)), F.transform(at, lambda i: i + 1))
     ends = F.concat(at, F.array(F.size(lines)))
-    text = F.when(at.isNull(), F.coalesce(rest[text_col], F.lit(""))).otherwise(F.array_join(
+    text = F.when(at.isNull(), F.coalesce(doc[text_col], F.lit(""))).otherwise(F.array_join(
         F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(F.col("all_lines"), a + 1, b - a))),
         "\n"))
     return (joined.withColumn("all_lines", lines)
-            .select(*[text.alias(c) if c == text_col else rest[c] for c in rest.columns],
+            .select(*[(text if c == text_col else doc[c]).alias(c) for c in rest.columns],
                     F.size("all_lines").cast("long").alias("n_lines"),
                     F.coalesce(F.size(at), F.lit(0)).cast("long").alias("n_dropped")))
 

@@ -123,7 +123,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     prints = settle(with_fingerprints(docs, id_col, text_col, words_per_shingle))
     groups = settle(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
-    pairs = close_pairs(groups, max_bits)
+    # Few bytes, but many keys each: dealt out anew, so that every core makes some.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = close_pairs(groups.repartition(tasks), max_bits)
     ends = [groups.select(F.col("fingerprint").alias(side), F.col("first").alias(f"first_{side}"))
             for side in ("a", "b")]
     links = (pairs.join(ends[0], "a").join(ends[1], "b")

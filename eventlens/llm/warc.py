@@ -23,11 +23,11 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import new_folder, read_table, settle, small_batches
+from eventlens.llm.common import (new_folder, one_per_task, open_shared, read_table, remove_folder, settle,
+                                  small_batches)
 
 MIN_REVISIT_BYTES = 1000
 _LEVEL = 4
@@ -35,14 +35,6 @@ _CHUNK = 1 << 20
 _RECORD = "urn:page:"
 
 
-def _open(url: str, write: bool = False):
-    system, path = pyarrow.fs.FileSystem.from_uri(url)
-    if write:
-        system.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        return system.open_output_stream(path, compression=None)
-    return system.open_input_file(path)
-
-
 def record_head(page_id: int, url: str | None, date: str, digest: str, payload_bytes: int,
                 refers_to: int | None) -> bytes:
     """The WARC and HTTP headers of one page; a revisit carries no payload."""
@@ -112,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
         name, records, file = f"{folder}/raw/{uuid.uuid4().hex}.warc.gz", 0, None
         packer = zlib.compressobj(_LEVEL, zlib.DEFLATED, 31)
         for batch in small_batches(batches):
-            file = file or _open(name, write=True)
+            file = file or open_shared(name, write=True)
             for page in batch.to_pylist():
                 head = record_head(page["page_id"], page["url"], date, page["digest"],
                                    page["payload_bytes"], page["refers_to"])
@@ -133,18 +125,14 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for url in batch.column(0).to_pylist():
                 name = f"{folder}/records/{uuid.uuid4().hex}.warc.gz"
-                with _open(url) as source, _open(name, True) as archive, _open(f"{name}.idx", True) as index:
+                with open_shared(url) as source, open_shared(name, True) as archive, open_shared(f"{name}.idx", True) as index:
                     records = normalise(source, archive, index)
                 yield pa.RecordBatch.from_pydict({"url": [name], "index": [f"{name}.idx"], "records": [records]})
 
-    return settle(_one_per_task(archives.select("url"))
+    return settle(one_per_task(archives.select("url"), "url")
                   .mapInArrow(run, "url string, index string, records long"))
 
 
-def _one_per_task(archives: DataFrame) -> DataFrame:
-    return archives.repartition(max(archives.count(), 1))
-
-
 def read_archives(archives: DataFrame) -> DataFrame:
     """Fetch every record through its archive's index: (page_id, payload_bytes,
     payload_digest, record_type, refers_to).  Payloads are hashed again; one that
@@ -153,7 +141,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         return int(field.removeprefix(f"<{_RECORD}").removesuffix(">")) if field else None
 
     def rows(url: str, index: str) -> Iterator[tuple]:
-        with _open(url) as archive, _open(index) as lines:
+        with open_shared(url) as archive, open_shared(index) as lines:
             for line in lines.read().splitlines():
                 entry = json.loads(line)
                 archive.seek(entry["offset"])
@@ -177,7 +165,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     [pa.array(c, k) for c, k in zip(zip(*rows(url, index)), kinds)],
                     ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return _one_per_task(archives.select("url", "index")).mapInArrow(run, schema)
+    return one_per_task(archives.select("url", "index"), "url").mapInArrow(run, schema)
 
 
 def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -208,4 +196,7 @@ def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
 def page_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared work folder and read the archives back."""
-    return read_archives(archive_pages(read_table(spark, data_dir, "pages"), new_folder(spark, "warc")))
+    folder = new_folder(spark, "warc")
+    report = settle(read_archives(archive_pages(read_table(spark, data_dir, "pages"), folder)))
+    remove_folder(spark, folder)
+    return report

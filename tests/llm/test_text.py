@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import collections
 import gzip
+import hashlib
 import io
 import json
 import math
 import os
 import random
+import time
+import zlib
 
 import numpy as np
 import pytest
@@ -29,6 +32,8 @@ def test_archives_round_trip(spark, scratch):
     assert {i: (r.record_type, r.refers_to) for i, r in found.items()} == {
         1: ("revisit", 3), 2: ("revisit", 3), **{i: ("response", None) for i in range(3, 8)}}
     assert [found[i].payload_bytes for i in range(1, 8)] == [1207] * 3 + [3, 3, 0, 3_000_000]
+    assert {i: found[i].payload_digest for i, _, _ in rows} == {
+        i: hashlib.sha1((html or "").encode()).hexdigest() for i, _, html in rows}
     assert warc.read_archives(warc.archive_pages(pages.limit(0), f"{scratch}/none")).count() == 0
 
 
@@ -50,6 +55,28 @@ def test_licence_places_and_suppression():
     assert license_scan.scan_text(b"")["score"] == 0 and license_scan.scan_text(b"submit licenses")["labels"] == ""
 
 
+def test_licence_phrases_against_a_plain_search():
+    rng = random.Random(8)
+    words = "gnu general public license apache cc by mit é x".split()
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    for _ in range(200):
+        text = [rng.choice(words) for _ in range(60)]
+        hits = [(i, label) for phrase, label in phrases.items() for i in range(60)
+                if text[i:i + len(phrase.split())] == phrase.split()]
+        found = license_scan.scan_text(rng.choice([" ", ", ", "\n-"]).join(text).upper().replace("É", "é").encode())
+        assert (found["n_words"], found["n_base"]) == (60, len(hits))
+        assert found["base_labels"] == ",".join(sorted({label for _, label in hits}))
+        if hits:
+            assert (found["first_word"], found["last_word"]) == (min(hits)[0], max(hits)[0])
+        assert {label for _, label in hits} <= set(found["labels"].split(","))
+
+
+def test_many_licences_in_one_text_take_linear_time():
+    began = time.process_time()
+    assert len(license_scan.detect(b"gnu lesser general public license version 3 x " * 20_000)) >= 20_000
+    assert time.process_time() - began < 10
+
+
 def test_licences_of_all_rows(spark):
     rows = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark)).collect()}
     assert len(rows) == len(documents()) and rows[69 * 3].base_labels == "cc-by,mit"
@@ -94,6 +121,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify(frame(spark), None).collect()} == {"und"}
 
 
+def test_held_out_folds(spark, scratch):
+    frame(spark).write.parquet(f"{scratch}/documents.parquet")
+    for job, parts, left_out in ((language_id.document_languages, 3, 1), (language_model.document_scores, 7, 2)):
+        rows = job(spark, scratch).collect()
+        assert {r.doc_id: r.held_out for r in rows} == {
+            i: zlib.crc32(str(i).encode()) % parts == left_out for i, *_ in documents()}
+
+
 def test_unlabelled_documents_stay_in_the_pipeline(spark):
     rows = [(i, text, None, *rest) for i, text, _, *rest in documents()]
     kept = corpus_pipeline.keep_known_languages(spark, frame(spark, rows), "")
