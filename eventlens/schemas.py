@@ -58,14 +58,18 @@ QUOTATION_REQUESTS = T.StructType([
 
 # The JSON a telemetry frame carries.  Measurement values may be JSON numbers
 # or strings, so they are read as text.
-TELEMETRY_FRAME = T.StructType([
-    T.StructField("datetime", T.StringType()),
-    T.StructField("measurements", T.ArrayType(T.StringType())),     # each element's JSON text
-])
 MEASUREMENT = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
+TELEMETRY_FRAME = T.StructType([
+    T.StructField("datetime", T.StringType()),
+    T.StructField("measurements", T.ArrayType(MEASUREMENT)),
+])
+ODD_TELEMETRY_FRAME = T.StructType([
+    T.StructField("datetime", T.StringType()),
+    T.StructField("measurements", T.ArrayType(T.StringType())),     # each element's JSON text
+])
 
 # The JSON a billing event carries; members may be JSON strings or numbers.
 BILLING_EVENT = T.StructType([
