@@ -8,7 +8,7 @@ request log a token is a client address, not validated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import decode_utf8, token_set, tokens
@@ -67,23 +67,46 @@ def search_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("frequency"))
 
 
-def approx_top_search_terms(spark: SparkSession, data_dir: str, k: int = 10,
-                            size: str = "1 hour") -> DataFrame:
+def approx_top_search_terms(spark: SparkSession, data_dir: str, k: int = 10, size: str = "1 hour",
+                            max_items: int = 10_000) -> DataFrame:
     """The ``k`` most frequent terms per hour of arrival time.
 
-    Counts are exact (a partial-aggregated ``groupBy``), so they meet any
-    count-error bound.  The ranking is salted: each hash bucket of an hour's
-    terms keeps its own top ``k`` first, so no task sorts all of a busy
-    hour's distinct terms.  Ties at the cut go to the smaller term.
+    Each task keeps a frequent-items sketch of at most ``max_items`` terms an hour, and
+    only sketches are shuffled.  A count is off by at most ``3.5 / max_items`` of the
+    hour's terms, and exact while an hour has fewer different terms than that.
     """
     ensure_utc(spark)
     terms = line_tokens(read_table(spark, data_dir, "search_lines"), "term")
-    counts = (terms.groupBy(F.window("arrival_time", size), "term")
-              .agg(F.count(F.lit(1)).alias("approx_count"))
-              .select(window_end_millis().alias("window_end"), "term", "approx_count"))
-    top = top_k_per_group(counts, "window_end", [F.desc("approx_count"), F.asc("term")], k,
-                          rank_col="term_rank", salt_col="term")
-    return top.select("window_end", "term", "approx_count", "term_rank")
+    top = terms.groupBy(F.window("arrival_time", size)).agg(
+        F.expr(f"approx_top_k(term, {int(k)}, {int(max_items)})").alias("top"))
+    return (top.select(window_end_millis().alias("window_end"), F.posexplode("top").alias("place", "found"))
+            .select("window_end", "found.item", "found.count", (F.col("place") + 1).alias("term_rank"))
+            .toDF("window_end", "term", "approx_count", "term_rank"))
+
+
+def rising_searches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Each day's ``k`` terms whose share of the searches gained most against all days
+    before.  The first day has nothing to compare with and gives no rows.
+
+    Gains of one day share a denominator, so whole numbers rank them exactly."""
+    ensure_utc(spark)
+    lines = decoded_lines(read_table(spark, data_dir, "search_lines"))
+    searches = (lines.select(F.to_date("arrival_time").alias("day"), token_set("line").alias("terms"))
+                .where(F.size("terms") > 0))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)       # one row a day
+    days = (searches.groupBy("day").agg(F.count(F.lit(1)).alias("day_total"))
+            .withColumn("earlier_total", F.sum("day_total").over(before)).where("earlier_total > 0"))
+    term_before = Window.partitionBy("term").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (searches.select("day", F.explode("terms").alias("term")).groupBy("day", "term")
+              .agg(F.count(F.lit(1)).alias("searches"))
+              .withColumn("earlier", F.coalesce(F.sum("searches").over(term_before), F.lit(0))))
+    whole = {c: F.col(c).cast("decimal(19,0)") for c in ("searches", "earlier", "day_total", "earlier_total")}
+    gains = counts.join(days, "day").withColumn(
+        "gain", whole["searches"] * whole["earlier_total"] - whole["earlier"] * whole["day_total"]).where("gain > 0")
+    top = top_k_per_group(gains, "day", [F.desc("gain"), F.asc("term")], k, rank_col="term_rank", salt_col="term")
+    share, earlier_share = F.col("searches") / F.col("day_total"), F.col("earlier") / F.col("earlier_total")
+    return top.select("day", "term", "searches", share.alias("share"), earlier_share.alias("earlier_share"),
+                      (share - earlier_share).alias("rise"), "term_rank")
 
 
 def related_searches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

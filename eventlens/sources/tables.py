@@ -8,6 +8,7 @@ Parquet scan prunes columns and takes pushed filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.schemas import TABLE_SCHEMAS
@@ -35,3 +36,25 @@ def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(path))
+
+
+def land_in_order(rows: DataFrame, folder: str, time_col: str, slice_s: int, files: int = 1) -> None:
+    """Write rows into a landing folder as they would have arrived: one slice of
+    ``slice_s`` seconds after the other, each in exactly ``files`` files.
+
+    A stream of the folder that takes ``files`` files per micro-batch then sees one
+    slice at a time.  Every file also holds a row of nulls, so that none is missing
+    where a slice has few rows; readers must drop rows without a ``time_col``.
+    """
+    spark = rows.sparkSession
+    first, last = rows.agg(F.unix_seconds(F.min(time_col)), F.unix_seconds(F.max(time_col))).first()
+    if first is None:
+        return
+    blank = spark.range(files).select(F.col("id").cast("int").alias("_file"),
+                                      *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+    for number, start in enumerate(range(first, last + 1, slice_s)):
+        part = rows.where((F.col(time_col) >= F.timestamp_seconds(F.lit(start)))
+                          & (F.col(time_col) < F.timestamp_seconds(F.lit(start + slice_s))))
+        (part.withColumn("_file", (F.monotonically_increasing_id() % files).cast("int")).unionByName(blank)
+         .repartitionById(files, F.col("_file")).drop("_file")
+         .write.parquet(f"{folder}/{number:08d}"))

@@ -83,6 +83,14 @@ def start_ride_cleansing_to_topic(spark, input_path, topic_path, checkpoint, *,
                     name="ride_cleansing_to_topic")
 
 
+def start_rides_from_topic(spark, topic_path, output_path, checkpoint, *, once=False,
+                           files_per_batch=1000) -> StreamingQuery:
+    """Ride events read back from a topic of feed text, appended to a table."""
+    records = _records(spark, topic_path, files_per_batch)
+    events = ride_plans.decode_payloads(records.select(F.col("value").cast("string").alias("p")), "p")
+    return to_table(events, output_path, checkpoint, once=once, name="rides_from_topic")
+
+
 def _popular_from_events(events: DataFrame, min_count: int, size: str, slide: str,
                          disorder: str, grid: CityGrid) -> DataFrame:
     points = ride_plans.to_grid_points(events, grid).withWatermark("event_time", disorder)

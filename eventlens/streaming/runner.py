@@ -40,6 +40,7 @@ from eventlens.streaming.sinks import INTERVAL_SETTING
 STREAMS = {
     "ride_cleansing": (jobs.start_ride_cleansing, ["input", "output", "checkpoint"]),
     "ride_cleansing_to_topic": (jobs.start_ride_cleansing_to_topic, ["input", "output", "checkpoint"]),
+    "rides_from_topic": (jobs.start_rides_from_topic, ["input", "output", "checkpoint"]),
     "popular_places": (jobs.start_popular_places, ["input", "output", "checkpoint"]),
     "popular_places_from_topic": (jobs.start_popular_places_from_topic, ["input", "output", "checkpoint"]),
     "long_rides": (jobs.start_long_rides, ["input", "output", "checkpoint"]),
@@ -98,9 +99,9 @@ def _first_schema(spark, path: str, queries: list):
 
 def batch_jobs() -> dict:
     """Batch jobs by name, each a function of ``(spark, data_dir, **params)``."""
-    from eventlens.plans import billing, fares, models, quotations, rides, searches, telemetry, topics
+    from eventlens.plans import billing, fares, models, quotations, replays, rides, searches, telemetry, topics
     found = {}
-    for module in (rides, fares, telemetry, searches, billing, quotations, models, topics):
+    for module in (rides, fares, telemetry, searches, billing, quotations, models, topics, replays):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \

@@ -5,12 +5,14 @@ import collections
 import datetime as dt
 import json
 import os
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import searches
+from eventlens.schemas import TOPIC_RECORDS
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -92,3 +94,37 @@ def test_client_sessions(spark, data_root, folder):
     micros = [F.unix_micros(c).alias(c) for c in ("session_start", "session_end")]
     rows = searches.client_sessions(spark, d).select("ip", *micros, "requests", "peak_frequency").collect()
     assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rising_searches(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    days, totals = collections.defaultdict(collections.Counter), collections.Counter()
+    for us, found in lines_of(os.path.join(d, "search_lines.parquet")):
+        if found:
+            day = us // 86_400_000_000
+            totals[day] += 1
+            days[day].update(set(found))
+    want, earlier, before = [], collections.Counter(), 0
+    for day in sorted(days):
+        rises = [(Fraction(earlier[term], before) - Fraction(n, totals[day]), term) for term, n in days[day].items()
+                 if before]
+        want += [(EPOCH.date() + dt.timedelta(day), term, days[day][term], pytest.approx(-float(fall)), place + 1)
+                 for place, (fall, term) in enumerate(sorted(rises)[:20]) if fall < 0]
+        earlier, before = earlier + days[day], before + totals[day]
+    rows = searches.rising_searches(spark, d).orderBy("day", "term_rank")
+    assert [tuple(r) for r in rows.select("day", "term", "searches", "rise", "term_rank").collect()] == want
+    assert rows.where("abs(share - earlier_share - rise) > 1e-12").isEmpty()
+
+
+def test_top_terms_with_more_terms_than_are_tracked(spark, scratch):
+    hour = dt.datetime(2024, 3, 5, 1, 30)
+    words = ["lamp"] * 900 + ["sofa"] * 500 + [f"w{i}" for i in range(4000)]
+    rows = [(i % 7, i, hour, bytearray(word.encode())) for i, word in enumerate(words)]
+    spark.createDataFrame(rows, TOPIC_RECORDS).write.parquet(f"{scratch}/search_lines.parquet")
+    top = searches.approx_top_search_terms(spark, scratch, k=2, max_items=200).orderBy("term_rank")
+    error = len(words) * 3.5 / 200
+    assert [(r.term, r.approx_count) for r in top.collect()] == [
+        ("lamp", pytest.approx(900, abs=error)), ("sofa", pytest.approx(500, abs=error))]
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    assert "approx_top_k" in plan and "Aggregate [window" in plan and plan.count("Aggregate") == 1
