@@ -8,18 +8,21 @@ request log a token is a client address, not validated.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import decode_utf8, token_set, tokens
 from eventlens.functions.timefn import window_end_millis
 from eventlens.operators.ranking import top_k_per_group
-from eventlens.operators.running import with_stretches
+from eventlens.operators.running import with_running, with_stretches
 from eventlens.operators.windows import tumbling_count
 from eventlens.session import ensure_utc, shared_work_dir
 from eventlens.sources.tables import read_table
 
 COUNT_WINDOW = "10 seconds"
+FLOOD_WINDOW_S = 10
 
 
 def decoded_lines(records: DataFrame) -> DataFrame:
@@ -164,6 +167,42 @@ def request_flood_alerts(spark: SparkSession, data_dir: str, min_requests: int =
     return counted.where(F.col("frequency") >= min_requests)
 
 
+def flood_blocks(floods: DataFrame, block_s: int) -> DataFrame:
+    """The time for which each flood shuts its client out, from the end of its window."""
+    start = F.timestamp_millis("window_end")
+    return floods.select("ip", start.alias("start"), (start + F.make_dt_interval(secs=F.lit(block_s))).alias("end"))
+
+
+def client_blocks(spark: SparkSession, data_dir: str, min_requests: int = 50, block_s: int = 600) -> DataFrame:
+    """When each flooding client address is shut out: for ``block_s`` seconds after every
+    window with ``min_requests`` or more, as one block where these times overlap or touch.
+    ``stopped`` counts the requests that the block turns away; they still count as floods.
+
+    Requests are counted per client and slice of time first.  Only the slices of flooding
+    clients are then placed in their blocks, by a running look at the latest block so far."""
+    ensure_utc(spark)
+    slice_s = math.gcd(FLOOD_WINDOW_S, block_s)             # blocks begin and end between slices
+    slices = tumbling_count(line_tokens(read_table(spark, data_dir, "request_lines"), "ip"), "arrival_time", "ip",
+                            f"{slice_s} seconds", "frequency")
+    shared_work_dir(spark)
+    slices = slices.select("ip", F.timestamp_millis(F.col("window_end") - slice_s * 1000).alias("at"),
+                           "frequency").checkpoint()
+    floods = (slices.groupBy("ip", F.window("at", f"{FLOOD_WINDOW_S} seconds")).agg(F.sum("frequency").alias("n"))
+              .where(F.col("n") >= min_requests).select("ip", window_end_millis().alias("window_end")))
+    blocks = (with_stretches(flood_blocks(floods, block_s), "ip", "start", "end", 0)
+              .groupBy("ip", F.col("stretch_start").alias("block_start"))
+              .agg(F.max("end").alias("block_end"), F.count(F.lit(1)).alias("floods")).checkpoint())
+    flooding = slices.join(blocks.select("ip").distinct(), "ip", "left_semi")
+    events = (flooding.select("ip", "at", "frequency", F.lit(None).cast("timestamp").alias("block_end"))
+              .unionByName(blocks.select("ip", F.col("block_start").alias("at"), F.lit(0).cast("long").alias("frequency"),
+                                         "block_end")))
+    block = F.when(F.col("block_end").isNotNull(), F.struct(F.col("at").alias("block_start"), "block_end"))
+    placed = with_running(events, "ip", F.expr("unix_seconds(at) div 3600"), F.col("at"), "block", block, inclusive=True)
+    stopped = (placed.where(F.col("at") < F.col("block.block_end")).groupBy("ip", "block.block_start")
+               .agg(F.sum("frequency").alias("stopped")))
+    return blocks.join(stopped, ["ip", "block_start"]).select("ip", "block_start", "block_end", "floods", "stopped")
+
+
 def approx_distinct_clients(spark: SparkSession, data_dir: str, size: str = "1 minute",
                             lg_config_k: int = 14) -> DataFrame:
     """Exact request count and an HLL estimate of distinct client addresses

@@ -306,6 +306,19 @@ def start_request_flood_alerts(spark, topic_path, output_path, checkpoint, *, on
                     once=once, name="request_flood_alerts")
 
 
+def start_client_blocks(spark, topic_path, output_topic, checkpoint, *, once=False, files_per_batch=1000,
+                        min_requests=50, block_s=600, disorder=ARRIVAL_DISORDER) -> StreamingQuery:
+    """Orders to shut a flooding client out, published as JSON lines once the window with
+    the flood closes: ``{"ip":<address>,"start":<ms>,"end":<ms>}``.  A later order for the
+    same client extends an earlier one; the batch job lists the joined blocks."""
+    counted = _windowed(_records(spark, topic_path, files_per_batch), "ip",
+                        f"{search_plans.FLOOD_WINDOW_S} seconds", disorder)
+    orders = search_plans.flood_blocks(counted.where(F.col("frequency") >= min_requests), block_s)
+    payload = F.to_json(F.struct("ip", *[F.unix_millis(c).alias(c) for c in ("start", "end")]))
+    return to_topic(orders.select(payload.alias("payload")), "payload", output_topic, checkpoint, once=once,
+                    name="client_blocks")
+
+
 def start_client_sessions(spark, topic_path, output_path, checkpoint, *, once=False, files_per_batch=1000,
                           gap_s=1800, disorder=ARRIVAL_DISORDER) -> StreamingQuery:
     """Each client's sessions, once they can no longer grow."""

@@ -54,6 +54,7 @@ STREAMS = {
     "decode_search_lines": (jobs.start_decode_search_lines, ["input", "output", "checkpoint"]),
     "trending_searches": (jobs.start_trending_searches, ["input", "output", "checkpoint"]),
     "request_rates": (jobs.start_request_rates, ["input", "output", "checkpoint"]),
+    "client_blocks": (jobs.start_client_blocks, ["input", "output", "checkpoint"]),
     "client_sessions": (jobs.start_client_sessions, ["input", "output", "checkpoint"]),
     "topic_activity": (jobs.start_topic_activity, ["input", "output", "checkpoint"]),
     "request_flood_alerts": (jobs.start_request_flood_alerts, ["input", "output", "checkpoint"]),

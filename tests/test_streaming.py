@@ -374,3 +374,14 @@ def test_silent_topics_still_close_their_last_minute(spark, scratch):
         query.stop()
         assert published() == [("a", base + 60_000, 2, 1, 1, None), ("a", base + 240_000, 1, 1, 1, 2),
                                ("b", base + 60_000, 1, 0, 0, None)]
+
+
+def test_floods_shut_their_client_out_once(spark, scratch):
+    src, topic, chk = f"{scratch}/in", f"{scratch}/topic", f"{scratch}/chk"
+    land(spark, [(0, i, at(3), b"1.1.1.1") for i in range(3)] + [(0, 9, at(3), b"2.2.2.2")], TOPIC_RECORDS, src)
+    land(spark, [(0, 10, FAR, b"2.2.2.2")], TOPIC_RECORDS, src)
+    for _ in range(2):
+        run(jobs.start_client_blocks(spark, src, topic, chk, min_requests=3, block_s=60, once=True))
+    base = int(T0.timestamp() * 1000)
+    assert [json.loads(bytes(r.value)) for r in rows_of(spark, topic)] == [
+        {"ip": "1.1.1.1", "start": base + 10_000, "end": base + 70_000}]

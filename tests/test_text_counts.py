@@ -128,3 +128,25 @@ def test_top_terms_with_more_terms_than_are_tracked(spark, scratch):
         ("lamp", pytest.approx(900, abs=error)), ("sofa", pytest.approx(500, abs=error))]
     plan = top._jdf.queryExecution().optimizedPlan().toString()
     assert "approx_top_k" in plan and "Aggregate [window" in plan and plan.count("Aggregate") == 1
+
+
+@pytest.mark.parametrize("folder, min_requests, block_s", [("sf0.01", 50, 600), ("odd", 5, 600), ("odd", 3, 25)])
+def test_client_blocks(spark, data_root, folder, min_requests, block_s):
+    d = os.path.join(data_root, folder)
+    requests = collections.defaultdict(list)
+    for us, found in lines_of(os.path.join(d, "request_lines.parquet")):
+        for ip in found:
+            requests[ip].append(us)
+    want = set()
+    for ip, times in requests.items():
+        blocks = []
+        for window, n in sorted(collections.Counter(us // 10**7 for us in times).items()):
+            start = (window + 1) * 10**7
+            if n >= min_requests and blocks and start <= blocks[-1][1]:
+                blocks[-1][1:] = start + block_s * 10**6, blocks[-1][2] + 1
+            elif n >= min_requests:
+                blocks.append([start, start + block_s * 10**6, 1])
+        want |= {(ip, *block, sum(block[0] <= us < block[1] for us in times)) for block in blocks}
+    micros = [F.unix_micros(c).alias(c) for c in ("block_start", "block_end")]
+    rows = searches.client_blocks(spark, d, min_requests, block_s).select("ip", *micros, "floods", "stopped").collect()
+    assert want and len(rows) == len(want) and {tuple(r) for r in rows} == want
