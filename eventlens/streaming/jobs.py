@@ -25,6 +25,7 @@ from eventlens.functions.codecs import billing_json
 from eventlens.functions.geo import DEFAULT_GRID, CityGrid
 from eventlens.functions.timefn import ride_event_time
 from eventlens.plans import billing as billing_plans
+from eventlens.plans import ledger
 from eventlens.plans import rides as ride_plans
 from eventlens.plans import searches as search_plans
 from eventlens.plans import telemetry as telemetry_plans
@@ -186,6 +187,19 @@ def start_enriched_rides(spark, rides_path, fares_path, output_path, checkpoint,
     return to_table(pairs, output_path, checkpoint, once=once, name="enriched_rides")
 
 
+def start_ride_ledger(spark, rides_path, fares_path, output_path, checkpoint, *, once=False,
+                      files_per_batch=1000) -> StreamingQuery:
+    """Keep the ride ledger up to date as both feeds arrive.
+
+    A batch adds what its rows say and rewrites nothing, so it costs the same however
+    large the ledger is, and other jobs see whole batches only.  They read the ledger
+    with ``read_live_ledger``, which takes the latest value of each column."""
+    ensure_utc(spark)
+    facts = ledger.ride_facts(read_table_stream(spark, rides_path, RIDE_EVENTS, files_per_batch),
+                              read_table_stream(spark, fares_path, RIDE_FARES, files_per_batch))
+    return to_table(facts, output_path, checkpoint, once=once, name="ride_ledger")
+
+
 def start_fare_reconciliation(spark, rides_path, fares_path, rides_out, fares_out, checkpoint, *,
                               once=False, files_per_batch=1000, deadline="6 hours",
                               disorder=RIDE_DISORDER, skip_modulus=1000) -> StreamingQuery:

@@ -46,6 +46,7 @@ STREAMS = {
     "long_rides": (jobs.start_long_rides, ["input", "output", "checkpoint"]),
     "hourly_top_driver": (jobs.start_hourly_top_driver, ["input", "output", "checkpoint"]),
     "enriched_rides": (jobs.start_enriched_rides, ["input", "fares", "output", "checkpoint"]),
+    "ride_ledger": (jobs.start_ride_ledger, ["input", "fares", "output", "checkpoint"]),
     "fare_reconciliation": (jobs.start_fare_reconciliation,
                             ["input", "fares", "output", "second_output", "checkpoint"]),
     "ingest_telemetry": (jobs.start_ingest_telemetry, ["input", "output", "second_output", "checkpoint"]),
@@ -100,9 +101,9 @@ def _first_schema(spark, path: str, queries: list):
 
 def batch_jobs() -> dict:
     """Batch jobs by name, each a function of ``(spark, data_dir, **params)``."""
-    from eventlens.plans import billing, fares, models, quotations, replays, rides, searches, telemetry, topics
+    from eventlens.plans import billing, fares, ledger, models, quotations, replays, rides, searches, telemetry, topics
     found = {}
-    for module in (rides, fares, telemetry, searches, billing, quotations, models, topics, replays):
+    for module in (rides, fares, telemetry, searches, billing, quotations, models, topics, replays, ledger):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \

@@ -7,6 +7,7 @@ import os
 import time
 from functools import partial
 
+from eventlens.plans import ledger
 from eventlens.schemas import RIDE_EVENTS, RIDE_FARES, TOPIC_RECORDS
 from eventlens.sources.topics import read_topic
 from eventlens.streaming import jobs
@@ -385,3 +386,17 @@ def test_floods_shut_their_client_out_once(spark, scratch):
     base = int(T0.timestamp() * 1000)
     assert [json.loads(bytes(r.value)) for r in rows_of(spark, topic)] == [
         {"ip": "1.1.1.1", "start": base + 10_000, "end": base + 70_000}]
+
+
+def test_ride_ledger_grows_with_both_feeds(spark, scratch):
+    rides_in, fares_in = f"{scratch}/rides", f"{scratch}/fares"
+    first, second = [ride(1, True, at(5), at(90), at(6))], [ride(1, True, at(0), at(90), at(1)), ride(1, False, at(5), at(95), at(96))]
+    fares = [fare(1, at(5), at(9), tip=None), fare(2, at(5), at(9))]
+    for rides, paid in ((first, []), (second, fares), (second, fares)):         # the last batch is sent twice
+        land(spark, rides, RIDE_EVENTS, rides_in)
+        land(spark, paid, RIDE_FARES, fares_in)
+        run(jobs.start_ride_ledger(spark, rides_in, fares_in, f"{scratch}/out", f"{scratch}/chk", once=True))
+    rows = {r.ride_id: r for r in ledger.read_live_ledger(spark, f"{scratch}/out").collect()}
+    naive = [at(s).replace(tzinfo=None) for s in (5, 95, 96, 9)]
+    assert [rows[1].started_at, rows[1].ended_at, rows[1].updated_at, rows[2].updated_at] == naive
+    assert (rows[1].tip, rows[1].total_fare, rows[2].started_at, rows[2].tip) == (None, 10.0, None, 1.0)
