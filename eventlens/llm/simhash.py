@@ -105,7 +105,9 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             if length > 2:
                 within = within & (total <= length * max_bits // count)
         chains = chains | ((F.col("start") == i) & within)
-    return (left.join(right, ["start", "key"])
+    # Spark sizes the keyed sides by the fingerprints they come from, up to 70 times too
+    # small, and would send one of them to every machine.
+    return (left.join(right.hint("merge"), ["start", "key"])
             .where((F.col("a") != F.col("b")) & chains & (F.bit_count(differing) <= max_bits))
             .select("a", "b"))
 

@@ -115,6 +115,12 @@ def test_close_pairs_find_every_pair(spark):
                          if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= bits}
 
 
+def test_close_pairs_send_no_side_to_every_machine(spark):
+    """Every fingerprint has up to 70 keys, so even a short list of them makes a large table."""
+    prints = spark.range(9).select(F.col("id").alias("fingerprint"))
+    assert "Broadcast" not in simhash.close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(501, 520)]
