@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import quotations, rides
-from eventlens.sources import quotation_store, snapshots
+from eventlens.sources import quotation_store, snapshots, tables
 from eventlens.sources.tables import read_table
 from eventlens.sources.topics import read_topic, to_topic_records, write_topic
 from tests.compare import spark_rows
@@ -72,3 +72,9 @@ def test_topic_locations_name_folders_or_kafka(spark):
         kafka_address("kafka://a:9092")
     with pytest.raises(AnalysisException, match="(?i)kafka"):       # no connector in the test session
         read_topic_stream(spark, "kafka://a:9092/searches")
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark):
+    for rows in (4_000, 16_000):
+        dealt = tables.deal_out(spark.range(rows), rows, "id", rows_per_task=200)
+        assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
