@@ -78,3 +78,12 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark):
     for rows in (4_000, 16_000):
         dealt = tables.deal_out(spark.range(rows), rows, "id", rows_per_task=200)
         assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
+
+
+def test_slices_land_in_as_many_files_as_the_largest_needs(spark, scratch):
+    at = F.timestamp_seconds(F.when(F.col("id") < 7, 0).otherwise(250))
+    rows = spark.range(10).select("id", at.alias("at"))
+    assert tables.land_in_order(rows, f"{scratch}/landed", "at", 100, rows_per_file=2) == 4
+    landed = [spark.read.parquet(f"{scratch}/landed/{number:08d}") for number in range(3)]
+    assert [len(part.inputFiles()) for part in landed] == [4, 4, 4]
+    assert [part.where("at is not null").count() for part in landed] == [7, 0, 3]
