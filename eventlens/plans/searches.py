@@ -19,7 +19,7 @@ from eventlens.operators.ranking import top_k_per_group
 from eventlens.operators.running import with_running, with_stretches
 from eventlens.operators.windows import tumbling_count
 from eventlens.session import ensure_utc, shared_work_dir
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import deal_out, read_table
 
 COUNT_WINDOW = "10 seconds"
 FLOOD_WINDOW_S = 10
@@ -31,6 +31,13 @@ def decoded_lines(records: DataFrame) -> DataFrame:
         "topic_partition", "topic_offset", "arrival_time", decode_utf8("value").alias("line"))
 
 
+def read_log(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """A log's records, dealt out so that each task counts the tokens of so many lines
+    at most: nearly every line may have a client address or time of its own."""
+    records = read_table(spark, data_dir, topic)
+    return deal_out(records, records.count(), "topic_partition", "topic_offset")
+
+
 def line_tokens(records: DataFrame, token_col: str) -> DataFrame:
     return tokens(decoded_lines(records), "line", token_col, keep=("arrival_time",))
 
@@ -66,7 +73,7 @@ def trending_searches(spark: SparkSession, data_dir: str, size: str = COUNT_WIND
 def search_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's count over the whole search log."""
     ensure_utc(spark)
-    terms = line_tokens(read_table(spark, data_dir, "search_lines"), "term")
+    terms = line_tokens(read_log(spark, data_dir, "search_lines"), "term")
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("frequency"))
 
 
@@ -144,7 +151,7 @@ def client_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> Da
     if gap_s < 10:
         raise ValueError("gap_s must be at least 10 seconds")
     ensure_utc(spark)
-    toks = line_tokens(read_table(spark, data_dir, "request_lines"), "ip")
+    toks = line_tokens(read_log(spark, data_dir, "request_lines"), "ip")
     counts = toks.groupBy("ip", F.window("arrival_time", COUNT_WINDOW)).agg(
         F.min("arrival_time").alias("first"), F.max("arrival_time").alias("last"), F.count(F.lit(1)).alias("n"))
     placed = with_stretches(counts, "ip", "first", "last", gap_s, split_at_gap=True)
@@ -162,7 +169,7 @@ def request_flood_alerts(spark: SparkSession, data_dir: str, min_requests: int =
                          size: str = COUNT_WINDOW) -> DataFrame:
     """Client addresses with at least ``min_requests`` requests in one window."""
     ensure_utc(spark)
-    counted = tumbling_count(line_tokens(read_table(spark, data_dir, "request_lines"), "ip"),
+    counted = tumbling_count(line_tokens(read_log(spark, data_dir, "request_lines"), "ip"),
                              "arrival_time", "ip", size, "frequency")
     return counted.where(F.col("frequency") >= min_requests)
 
@@ -182,7 +189,7 @@ def client_blocks(spark: SparkSession, data_dir: str, min_requests: int = 50, bl
     clients are then placed in their blocks, by a running look at the latest block so far."""
     ensure_utc(spark)
     slice_s = math.gcd(FLOOD_WINDOW_S, block_s)             # blocks begin and end between slices
-    slices = tumbling_count(line_tokens(read_table(spark, data_dir, "request_lines"), "ip"), "arrival_time", "ip",
+    slices = tumbling_count(line_tokens(read_log(spark, data_dir, "request_lines"), "ip"), "arrival_time", "ip",
                             f"{slice_s} seconds", "frequency")
     shared_work_dir(spark)
     slices = slices.select("ip", F.timestamp_millis(F.col("window_end") - slice_s * 1000).alias("at"),
@@ -226,7 +233,7 @@ def request_totals_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per client address over the whole log, with first and last
     arrival."""
     ensure_utc(spark)
-    toks = line_tokens(read_table(spark, data_dir, "request_lines"), "ip")
+    toks = line_tokens(read_log(spark, data_dir, "request_lines"), "ip")
     return toks.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"),
                                   F.min("arrival_time").alias("first_seen"),
                                   F.max("arrival_time").alias("last_seen"))
