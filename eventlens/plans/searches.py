@@ -67,7 +67,7 @@ def trending_searches(spark: SparkSession, data_dir: str, size: str = COUNT_WIND
     """Term counts per 10-second window of arrival time, each with its JSON
     payload."""
     ensure_utc(spark)
-    return windowed_counts(read_table(spark, data_dir, "search_lines"), "word", size)
+    return windowed_counts(read_log(spark, data_dir, "search_lines"), "word", size)
 
 
 def search_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def client_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> Da
 def request_rates(spark: SparkSession, data_dir: str, size: str = COUNT_WINDOW) -> DataFrame:
     """Requests per client address and 10-second window, with JSON payloads."""
     ensure_utc(spark)
-    return windowed_counts(read_table(spark, data_dir, "request_lines"), "ip", size)
+    return windowed_counts(read_log(spark, data_dir, "request_lines"), "ip", size)
 
 
 def request_flood_alerts(spark: SparkSession, data_dir: str, min_requests: int = 50,
