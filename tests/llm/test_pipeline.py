@@ -7,6 +7,7 @@ import collections
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from eventlens.llm import simhash
 from tests.llm.corpus import documents, frame
 
 
@@ -39,6 +40,18 @@ def test_one_of_each_group_stays(spark):
     assert {9, 15, 64 * 3} <= kept and not {60 * 3, 61 * 3, 65 * 3, 66 * 3} & kept
 
 
+def test_near_duplicates_are_found_without_sending_all_keys_through_the_driver(spark, monkeypatch):
+    plans, components = [], simhash.connected_components
+
+    def seen(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", seen)
+    corpus_pipeline.keep_one_of_near_duplicates(spark, frame(spark), "")
+    assert len(plans) == 1 and "SortMergeJoin [start" in plans[0]
+
+
 def test_copies_follow_the_mix(spark):
     docs = _with_clashes(frame(spark))
     result = corpus_pipeline.mix_sources(spark, docs, "")
