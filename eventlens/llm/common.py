@@ -18,6 +18,8 @@ from eventlens.session import shared_work_dir
 #: The blanks every operator here strips, splits at or deletes.
 BLANKS = " \t\n\x0b\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Rows of a few numbers each that keep one task busy for longer than it takes to start.
+ROWS_PER_TASK = 100_000
 
 
 _shipped: set[str] = set()
@@ -67,6 +69,12 @@ def one_per_task(files: DataFrame, name: str) -> DataFrame:
     return files.repartitionByRange(max(files.count(), 1), name)
 
 
+def tasks_for(rows: int) -> int:
+    """How many tasks so many rows of a few numbers are worth.  Loops over small tables
+    coalesce to it, or each step would start a task for every shuffle partition."""
+    return 1 + rows // ROWS_PER_TASK
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage, so lost
     executors cost a re-read instead of a recomputation."""
@@ -76,12 +84,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
-    """Write ``df`` to a new folder and read it back.  Unlike :func:`settle`, what
-    Spark knows of its size then comes from the files, so a loop that joins its
-    own earlier results does not pile up estimates."""
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def store(df: DataFrame, path: str, compression: str | None = None, tasks: int | None = None) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, both in ``tasks`` tasks at most
+    if given.  Unlike :func:`settle`, what Spark knows of its size then comes from the
+    files, so a loop that joins its own earlier results does not pile up estimates."""
+    few = (lambda rows: rows.coalesce(tasks)) if tasks else (lambda rows: rows)
+    few(df).write.parquet(path, compression=compression)
+    return few(df.sparkSession.read.schema(df.schema).parquet(path))
 
 
 def lower_ascii(text: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import (BLANKS, lower_ascii, new_folder, read_table, remove_folder,
-                                  settle)
+                                  settle, tasks_for)
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
@@ -27,17 +27,18 @@ def lines_of(text: Column) -> Column:
 
 
 class LineRuns:
-    """Levelled runs of (line, docs), each a Parquet table sorted by line."""
+    """Levelled runs of (line, docs), each a Parquet table of at most ``tasks`` files
+    sorted by line."""
 
-    def __init__(self, spark: SparkSession, folder: str, runs_per_level: int = 3):
-        self.spark, self.folder, self.runs_per_level = spark, folder, runs_per_level
+    def __init__(self, spark: SparkSession, folder: str, tasks: int, runs_per_level: int = 3):
+        self.spark, self.folder, self.tasks, self.runs_per_level = spark, folder, tasks, runs_per_level
         self.levels: list[list[DataFrame]] = [[]]
         self.written = 0
 
     def _write(self, run: DataFrame) -> DataFrame:
         path = f"{self.folder}/run-{self.written}"
         self.written += 1
-        run.sortWithinPartitions("line").write.parquet(path)
+        run.coalesce(self.tasks).sortWithinPartitions("line").write.parquet(path)
         return self.spark.read.parquet(path)
 
     def all(self) -> DataFrame | None:
@@ -90,7 +91,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, at int, line binary, batch int"
     log = spark.read.schema(schema).parquet(f"{folder}/lines")
 
-    runs, first = LineRuns(spark, folder), []
+    tasks = tasks_for(log.count())
+    runs, first = LineRuns(spark, folder, tasks), []
     for number in range(len(cuts) + 1):
         held = log.where(F.col("batch") == number).select("line", "id").distinct()
         first.append(runs.add(held.groupBy("line").agg(F.count("*").alias("docs"),
@@ -100,7 +102,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 .join(reduce(DataFrame.union, first), "line").select("line", "keeper"))
     drops = settle(log.join(repeated, "line").where(F.col("id") != F.col("keeper"))
                    .groupBy(F.col("id").alias("drop_id"))
-                   .agg(F.sort_array(F.collect_set("at")).alias("drop_at")))
+                   .agg(F.sort_array(F.collect_set("at")).alias("drop_at")).coalesce(tasks))
     remove_folder(spark, folder)
 
     # As one struct, so that no column of ``docs`` can share a name with those below.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import BLANKS, read_table, settle
+from eventlens.llm.common import BLANKS, new_folder, read_table, remove_folder, settle, store, tasks_for
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
@@ -55,26 +55,27 @@ def _rate(multiplier: Column, scaled_size: Column, most: int) -> Column:
     return F.lit(float(most)) / (1 + (most - 1) * F.exp(-multiplier * scaled_size))
 
 
-def solve_multipliers(histogram: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES,
-                      tolerance: float = 1e-9, max_steps: int = 200) -> DataFrame:
+def solve_multipliers(histogram: DataFrame, targets: DataFrame, folder: str, tasks: int,
+                      max_copies: int = MAX_COPIES, tolerance: float = 1e-9,
+                      max_steps: int = 200) -> DataFrame:
     """Newton iterations for the dual: (source, multiplier, scale).
 
     ``histogram`` has (source, size, n); sources whose target is at the cap need
     no multiplier and get null.  A step that leaves the known bracket of the root
     is replaced by bisection.  Raises if a source has not met its target after
-    ``max_steps``.
+    ``max_steps``.  Every step is kept in ``folder``, in ``tasks`` tasks at most.
     """
     moments = histogram.groupBy(F.col("source").alias("of")).agg(
         F.sum(F.col("n") * F.col("size")).cast("double").alias("words"),
         F.sum(F.col("n") * F.col("size") * F.col("size").cast("double")).alias("square"))
     nothing = F.lit(None).cast("double")
-    state = settle(
+    state = store(
         targets.join(moments, F.col("source").eqNullSafe(F.col("of")))
         .where((F.col("words") > 0) & (F.col("target") < F.col("words") * max_copies * (1 - 1e-12)))
         .select("of", "target", (F.col("square") / F.col("words")).alias("scale"),
                 F.lit(0.0).alias("multiplier"), nothing.alias("low"), nothing.alias("high"),
-                F.lit(False).alias("met")))
-    for _ in range(max_steps):
+                F.lit(False).alias("met")), f"{folder}/start", tasks=tasks)
+    for number in range(max_steps):
         if state.where(~F.col("met")).isEmpty():
             return state.select(F.col("of").alias("source"), F.round("multiplier", 9).alias("multiplier"), "scale")
         scaled = F.col("size") / F.col("scale")
@@ -95,8 +96,9 @@ def solve_multipliers(histogram: DataFrame, targets: DataFrame, max_copies: int
                 .when(low.isNotNull() & high.isNotNull(), (low + high) / 2)
                 .when(gap < 0, at + stride).otherwise(at - stride))
         met = F.abs(gap) <= tolerance * F.col("target")
-        state = settle(sums.select("of", "target", "scale",
-                                   F.when(met, at).otherwise(step).alias("multiplier"), low.alias("low"), high.alias("high"), met.alias("met")))
+        state = store(sums.select("of", "target", "scale", F.when(met, at).otherwise(step).alias("multiplier"),
+                                  low.alias("low"), high.alias("high"), met.alias("met")),
+                      f"{folder}/step-{number}", tasks=tasks)
     raise RuntimeError(f"source targets not met after {max_steps} Newton steps")
 
 
@@ -113,10 +115,14 @@ def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     sizes = settle(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"),
                                word_count(F.col(text_col)).alias("size")))
-    histogram = settle(sizes.groupBy("source", "size").agg(F.count("*").alias("n")))
+    spark = docs.sparkSession
+    folder = new_folder(spark, "mixing")
+    histogram = store(sizes.groupBy("source", "size").agg(F.count("*").alias("n")), f"{folder}/counted")
+    tasks = tasks_for(histogram.count())           # there are no more sources than rows
+    histogram = store(histogram, f"{folder}/histogram", tasks=tasks)
     totals = histogram.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
-    targets = settle(source_targets(totals, weights, max_copies))
-    solved = solve_multipliers(histogram, targets, max_copies)
+    targets = store(source_targets(totals, weights, max_copies), f"{folder}/targets", tasks=tasks)
+    solved = solve_multipliers(histogram, targets, folder, tasks, max_copies)
 
     by_source = (targets.withColumnRenamed("source", "of")
                  .join(solved, F.col("of").eqNullSafe(F.col("source")), "left")
@@ -129,6 +135,7 @@ def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .withColumn("before", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(smaller), F.lit(0.0)))
              .select("of", F.col("size").alias("of_size"), "source_size", "target", "rate", "before",
                      F.ceil(F.col("n") / _RANK_BUCKET).alias("buckets")))
+    steps = store(steps, f"{folder}/rates", tasks=tasks)
     # Documents of one source and size are numbered in buckets of bounded size.
     placed = (sizes.join(steps, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size")))
               .withColumn("bucket", F.pmod(F.xxhash64("id"), "buckets")))
@@ -143,6 +150,7 @@ def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     .join(offsets, F.col("of").eqNullSafe(F.col("b_of")) & (F.col("size") == F.col("b_size"))
                           & (F.col("bucket") == F.col("b_bucket")))
                     .select("id", "of", "size", "source_size", "target", "rate", upto.alias("upto")))
+    remove_folder(spark, folder)
 
     def copies(shift: Column) -> Column:
         end = F.col("upto") + shift
