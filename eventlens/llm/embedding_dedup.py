op7_embedding_dedup: compare centres in matrix products, vectors as Arrow tables

Symptom: op7_embedding_dedup took 1897 CPU seconds a GB on 51,282 vectors, 1380 of them in Python.
Evidence: Building a block's tree copied all vectors that were left once for each centre (0.44 s a block), and comparing two blocks took the root of every centre distance (0.27 s a pair). Each vector was also turned into a Python object in every task it reached.
Fix: Centres are found for 256 rows at a time in one product (0.05 s). Pairs of centres are sorted out by a loosened single-precision cosine first, and only the rest are checked further (0.04 s). Tasks get Arrow tables, and single-precision vectors are no longer widened before they are shuffled. Links are still decided in double precision by the same tree traversal.
Effect: at 0.6 GB of input CPU 300 -> 266 s, shuffle 0.75 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 8459 -> 2716 s, shuffle 47.92 -> 32.52 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 232 -> 160 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 0.6 GB of input CPU 360 -> 246 s, shuffle 0.54 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -17,8 +17,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +31,15 @@ MAX_PIVOTS = 1024
 RADII = (0.5, 0.25)
 _SLACK = 1e-7          # bounds are loosened by this much; members are then compared exactly
 _PAIRS_AT_ONCE = 1 << 20
+_CENTRES_AT_ONCE = 256
 
 
-def _unit(vectors) -> np.ndarray:
-    x = np.stack([np.asarray(v, np.float64) for v in vectors])
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long vectors, none of them null, as the rows of a matrix."""
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
     scale = np.abs(x).max(axis=1, keepdims=True)
     x = x / scale
     return x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -44,16 +49,31 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def _least_cosine(distance):
+    """The cosine of unit vectors that lie ``distance`` apart: nearer ones have a higher one."""
+    return 1 - distance ** 2 / 2
+
+
 def cover(x: np.ndarray, rows: np.ndarray, radius: float) -> np.ndarray:
     """For each of ``rows`` the row of its centre: greedy, every row lies within
-    ``radius`` of its centre and centres lie further than that apart."""
+    ``radius`` of its centre and centres lie further than that apart.
+
+    Some rows at a time are compared with all that are left, in one product."""
     centre = np.empty(len(rows), np.int64)
     left = np.arange(len(rows))
     while len(left):
-        near = _distance(x[rows[left]] @ x[rows[left[0]]]) <= radius
-        near[0] = True
-        centre[left[near]] = rows[left[0]]
-        left = left[~near]
+        some = left[:_CENTRES_AT_ONCE]
+        near = x[rows[some]] @ x[rows[left]].T >= _least_cosine(radius)
+        np.fill_diagonal(near, True)
+        chosen, taken = [], np.zeros(len(some), bool)
+        for i in range(len(some)):
+            if not taken[i]:
+                chosen.append(i)
+                taken |= near[i, :len(some)]
+        near = near[chosen]
+        covered = near.any(axis=0)
+        centre[left[covered]] = rows[some[chosen]][near[:, covered].argmax(axis=0)]
+        left = left[~covered]
     return centre
 
 
@@ -107,13 +127,19 @@ def dual_traversal(a: Tree, b: Tree, min_cosine: float
     reach = float(np.sqrt(2 - 2 * min_cosine))
     count_a, count_b = np.zeros(len(a.ids), np.int64), np.zeros(len(b.ids), np.int64)
     links: list[tuple[np.ndarray, np.ndarray]] = []
-    centres_b = b.x[b.upper.centre].T
-    for lo in range(0, len(a.upper.centre), 1024):
-        part = slice(lo, lo + 1024)
-        gap = (_distance(a.x[a.upper.centre[part]] @ centres_b)
-               - a.upper.radius[part, None] - b.upper.radius[None, :])
-        top_a, top_b = np.nonzero(gap <= reach + _SLACK)
-        top_a += lo
+    # Most centres are too far apart whatever their radii.  Single precision tells, if the
+    # bound is loosened by all that rounding can add up to; only the others are looked at again.
+    centres_a, centres_b = (t.x[t.upper.centre].astype(np.float32) for t in (a, b))
+    rounding = (a.x.shape[1] + 4) * np.finfo(np.float32).eps
+    widest = reach + _SLACK + a.upper.radius + b.upper.radius.max()
+    bound = (_least_cosine(widest) - rounding).astype(np.float32)
+    for lo in range(0, len(centres_a), 512):
+        part = slice(lo, lo + 512)
+        cosine = centres_a[part] @ centres_b.T
+        top_a, top_b = np.divmod(np.flatnonzero(cosine >= bound[part, None]), len(centres_b))
+        near = cosine[top_a, top_b] >= _least_cosine(
+            reach + _SLACK + a.upper.radius[part][top_a] + b.upper.radius[top_b]) - rounding
+        top_a, top_b = top_a[near] + lo, top_b[near]
         for i, j in _products(a.children[0][top_a], a.children[1][top_a],
                               b.children[0][top_b], b.children[1][top_b]):
             apart = _distance(np.einsum("ij,ij->i", a.x[a.lower.centre[i]], b.x[b.lower.centre[j]]))
@@ -171,22 +197,22 @@ def _is_usable(vector):
 def _links_of_one_length(vectors: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """(id, n, rep): partial link counts and spanning links of equally long,
     different vectors, each with its number of copies."""
-    rows = vectors.count()
+    rows, kind = vectors.count(), dict(vectors.dtypes)["vector"]
     wanted = min(MAX_PIVOTS, -(-rows // block_rows))
     chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()
-    pivots = _unit([r["vector"] for r in chosen])
+    pivots = _unit(np.array([r["vector"] for r in chosen]))
 
     def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cosine = _unit(batch.column(1).to_numpy(zero_copy_only=False)) @ pivots.T
+                cosine = _unit(_matrix(batch.column(1))) @ pivots.T
                 cell = cosine.argmax(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(cell.astype(np.int32)),
                      pa.array(_distance(cosine.max(axis=1)))], ["id", "vector", "copies", "cell", "away"])
 
     placed = settle(vectors.select("id", "vector", "copies").mapInArrow(
-        to_cells, "id long, vector array<double>, copies long, cell int, away double"))
+        to_cells, f"id long, vector {kind}, copies long, cell int, away double"))
     # One row per pivot, so at most MAX_PIVOTS rows reach the driver.
     cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("r")).collect()
     radius, blocks = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
@@ -202,26 +228,32 @@ def _links_of_one_length(vectors: DataFrame, min_cosine: float, block_rows: int)
     near_cells = spark.createDataFrame(partners, "cell int, first long, blocks long, low long, high long")
     own = near_cells.select("cell", "first", "blocks").distinct()
 
-    def add_nodes(group: pd.DataFrame) -> pd.DataFrame:
-        x = _unit(group["vector"])
+    def add_nodes(block: pa.Table) -> pa.Table:
+        x = _unit(_matrix(block["vector"]))
         upper = cover(x, np.arange(len(x)), RADII[0])
-        lower = np.empty(len(x), np.int64)
-        for centre in np.unique(upper):
+        lower = upper.copy()
+        for centre in np.flatnonzero(np.bincount(upper) > 1):
             rows_of = np.flatnonzero(upper == centre)
-            lower[rows_of] = cover(x, rows_of, RADII[1]) if len(rows_of) > 1 else rows_of
-        return group[["cell", "block", "id", "vector", "copies"]].assign(row=np.arange(len(x)), upper=upper, lower=lower)
+            lower[rows_of] = cover(x, rows_of, RADII[1])
+        block = block.select(["cell", "block", "id", "vector", "copies"])
+        for name, rows_of in (("row", np.arange(len(x))), ("upper", upper), ("lower", lower)):
+            block = block.append_column(name, pa.array(rows_of))
+        return block
 
     tree = settle(placed.join(F.broadcast(own), "cell")
                   .withColumn("block", F.col("first") + F.pmod(F.xxhash64("id", F.lit(1)), "blocks"))
-                  .groupBy("block").applyInPandas(
-                      add_nodes, "cell int, block long, id long, vector array<double>, copies long, "
+                  .groupBy("block").applyInArrow(
+                      add_nodes, f"cell int, block long, id long, vector {kind}, copies long, "
                                  "row long, upper long, lower long"))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        trees = [Tree(g["id"], g["vector"], g["copies"], g["upper"], g["lower"])
-                 for _, g in group.sort_values(["block", "row"]).groupby("block")]
-        if len(trees) == 1 and group["low"].iloc[0] != group["high"].iloc[0]:
-            return pd.DataFrame({"id": [], "n": [], "rep": []})       # the other block is empty
+    def compare(pair: pa.Table) -> pa.Table:
+        trees = []
+        for block in sorted(pair["block"].unique().to_pylist()):
+            rows_of = pair.filter(pc.equal(pair["block"], block)).sort_by("row")
+            trees.append(Tree(rows_of["id"], _matrix(rows_of["vector"]),
+                              *(rows_of[name] for name in ("copies", "upper", "lower"))))
+        if len(trees) == 1 and pair["low"][0] != pair["high"][0]:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("id", "n", "rep")})    # the other block is empty
         a, b = trees[0], trees[-1]
         count_a, count_b, links = dual_traversal(a, b, min_cosine)
         ids, count = a.ids, count_a
@@ -230,13 +262,15 @@ def _links_of_one_length(vectors: DataFrame, min_cosine: float, block_rows: int)
             links = [(p, q + len(a.ids)) for p, q in links]
         rep = ids[spanning_labels(len(ids), links)]
         linked = count > 0
-        return pd.DataFrame({"id": ids[linked], "n": count[linked], "rep": rep[linked]})
+        # from_pandas: a missing id is NaN here and null in the table.
+        return pa.table({name: pa.array(found[linked], pa.int64(), from_pandas=True)
+                         for name, found in (("id", ids), ("n", count), ("rep", rep))})
 
     meetings = (tree.join(F.broadcast(near_cells.select("cell", "low", "high")), "cell")
                 .withColumn("other", F.explode(F.sequence("low", "high")))
                 .select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                         "block", "id", "vector", "copies", "row", "upper", "lower"))
-    return meetings.groupBy("low", "high").applyInPandas(compare, "id long, n long, rep long")
+    return meetings.groupBy("low", "high").applyInArrow(compare, "id long, n long, rep long")
 
 
 def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -249,8 +283,9 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
     lengths with each other.  Ids are expected to be unique; an empty table gives
     no rows; other columns are ignored.
     """
-    rows = table.select(F.col(id_col).cast("long").alias("id"),
-                        F.col(vector_col).cast("array<double>").alias("vector"))
+    # Single-precision vectors stay so on their way between tasks; cosines are computed in double.
+    kind = "array<float>" if dict(table.dtypes)[vector_col] == "array<float>" else "array<double>"
+    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector"))
     usable = rows.where(_is_usable("vector"))
     different = settle(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     lengths = [r[0] for r in different.select(F.size("vector")).distinct().collect()]

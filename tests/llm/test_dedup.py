@@ -153,3 +153,39 @@ def test_embedding_links(spark):
             label = np.array([label[n].min() for n in near])
         assert [found[i].component_id for i in range(len(vectors))] == label.tolist()
         assert all(found[len(vectors) + i].n_links == 0 and found[len(vectors) + i].kept for i in range(len(odd)))
+
+
+def test_links_of_single_precision_vectors(spark):
+    """Two arcs of directions, some of them twice; links reach 25.8 degrees."""
+    angles = np.radians([*np.arange(0, 150, 0.5), *np.arange(200, 330, 0.5), 10, 10, 250])
+    vectors = np.float32(np.c_[np.cos(angles), np.sin(angles)] * 3)
+    unit = np.float64(vectors) / np.linalg.norm(np.float64(vectors), axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = sorted(embedding_dedup.linked_vectors(table, block_rows=64).collect())
+    assert [r.n_links for r in found] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert [r.component_id for r in found] == [0] * 300 + [300] * 260 + [0, 0, 300]
+    links = embedding_dedup._links_of_one_length(
+        table.selectExpr("vec_id as id", "embedding as vector", "1L as copies"), 0.9, 64)
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and dict(links.dtypes) == {"id": "bigint", "n": "bigint", "rep": "bigint"}
+
+
+def test_vectors_without_id_and_repeated_ids(spark):
+    rows = [(1, [1.0, 0.0, 0.1]), (None, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (None, [0.0, 0.0, 1.0]),
+            (5, [1.0, 0.0, 0.1]), (5, [0.0, 0.0, 1.0]), (7, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert {tuple(r) for r in embedding_dedup.linked_vectors(table).collect()} == {
+        (1, 2, 1, True), (3, 0, 3, True), (5, 1, 5, True), (5, 2, 1, False), (7, 0, 7, True),
+        (None, 0, None, None), (None, 1, 5, None)}
+
+
+def test_cover_takes_the_first_centre_in_reach():
+    x = np.random.default_rng(3).normal(size=(900, 3))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows, centres, want = np.arange(0, 900, 2), [], []
+    for row in rows:
+        near = [c for c in centres if np.linalg.norm(x[c] - x[row]) <= 0.1]
+        want.append(near[0] if near else row)
+        centres += [] if near else [row]
+    assert len(centres) > 256 > len(rows) - len(centres) > 0        # more centres than one product compares
+    assert embedding_dedup.cover(x, rows, 0.1).tolist() == want
